@@ -10,8 +10,9 @@ from tidemark.operators import records as R
 from tidemark.operators import state as S
 from tidemark.operators.parse import apply_delete_marker
 from tidemark.plans import inputs as I
-from tidemark.schemas import RECHARGE_INFO, USER_INFO
+from tidemark.schemas import RECHARGE_INFO, USER_FIELDS, USER_INFO
 from tidemark.sinks.files import append_records, quarantine, read_records
+from tidemark.sinks.upsert import write_keyed
 from tidemark.session import run_dir
 from tidemark.sources.select import change_dedup
 from tidemark.sources.tables import Tables
@@ -112,3 +113,19 @@ def enrich_ordering_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.join(latest, "seq").where(~same).select(
         "seq", "user_id", F.col("a_dim_hit").alias("asof_hit"), F.col("l_dim_hit").alias("latest_hit"),
         F.col("a_username").alias("asof_username"), F.col("l_username").alias("latest_username"))
+
+
+def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish enriched records to an append-only folder and read them back, repeats removed by seq."""
+    out = run_dir(spark, "enriched-records")
+    append_records(json_records(spark, data_dir), out)
+    return read_records(spark, out).dropDuplicates(["seq"]).select("seq", "value")
+
+
+def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension's changes as keyed records, tombstones for deletes, in per-key order."""
+    dims = change_dedup(I.dims(Tables(spark, data_dir)))
+    records = R.upsert_records(dims, ["user_id"], list(USER_FIELDS), F.col("is_deleted"), millis=("login_time",))
+    out = run_dir(spark, "user-upserts")
+    write_keyed(records, out)
+    return spark.read.parquet(out).select("seq", "key", "value")
