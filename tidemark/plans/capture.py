@@ -180,3 +180,103 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["change_dedup", "table_select", "reject_malformed", "row_image", "op_code", "change_log_landing",
            "snapshot_scan", "initial_startup", "earliest_replay", "change_counts_by_table", "reject_report",
            "commit_lag_stats", "schema_drift_report", "landed_changes", "land"]
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+CHANGE_DEDUP_SQL = I.change_views_sql("SELECT seq, source_db, source_table, msg_key, value, committed_at FROM changes")
+
+TABLE_SELECT_SQL = """
+SELECT seq, source_db, source_table, msg_key, value, committed_at FROM binlog
+WHERE source_db = 'game_billing' AND source_table IN ('user_info', 'recharge_info')
+"""
+
+REJECT_MALFORMED_SQL = I.change_views_sql(
+    "SELECT seq, source_db, source_table, reason IS NOT NULL AS rejected, reason FROM classified")
+
+OP_CODE_SQL = I.change_views_sql("SELECT seq, op, op = 'd' AS is_delete FROM ops")
+
+EARLIEST_REPLAY_SQL = I.change_views_sql("""
+SELECT seq, msg_key, value, committed_at FROM changes WHERE source_db = 'supply_hub' AND source_table = 't_provider'
+""")
+
+CHANGE_COUNTS_BY_TABLE_SQL = I.change_views_sql("""
+SELECT b.source_db, b.source_table, CAST(b.committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date, o.op,
+       count(DISTINCT b.seq) AS changes, count(*) - count(DISTINCT b.seq) AS repeats
+FROM binlog b LEFT JOIN ops o ON o.seq = b.seq
+GROUP BY ALL
+""")
+
+REJECT_REPORT_SQL = I.change_views_sql("""
+SELECT source_db, source_table, reason, count(*) AS records, min(seq) AS first_seq, max(seq) AS last_seq
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL
+""")
+
+COMMIT_LAG_STATS_SQL = I.change_views_sql("""
+SELECT source_db, source_table, CAST(committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date,
+       count(*) AS changes, avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms
+FROM (
+  SELECT *, TRY_CAST(trunc(TRY_CAST(json_extract_string(doc, '$.ts_ms') AS DOUBLE)) AS BIGINT)
+          - TRY_CAST(trunc(TRY_CAST(json_extract_string(doc, '$.source.ts_ms') AS DOUBLE)) AS BIGINT) AS lag_ms
+  FROM usable
+  WHERE json_type(doc, '$.ts_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(doc, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+WHERE lag_ms IS NOT NULL
+GROUP BY ALL
+""")
+
+SCHEMA_DRIFT_REPORT_SQL = I.change_views_sql("""
+SELECT source_table, field, kind, count(DISTINCT seq) AS changes, min(seq) AS first_seq,
+       arg_min(committed_at, seq) AS first_committed_at
+FROM (
+  SELECT seq, source_table, committed_at, unnest(list_filter(keys, lambda k: NOT list_contains(cols, k))) AS field,
+         'extra' AS kind FROM drift_rows
+  UNION ALL
+  SELECT seq, source_table, committed_at, unnest(list_filter(cols, lambda k: NOT list_contains(keys, k))),
+         'missing' FROM drift_rows)
+GROUP BY ALL
+""", extra_views="""
+declared(source_table, cols) AS (VALUES
+    ('user_info', ['user_id', 'username', 'phone_num', 'login_time', 'status']),
+    ('recharge_info', ['id', 'user_id', 'price', 'action_time', 'pay_method', 'remark']),
+    ('t_provider', ['id', 'name', 'description'])),
+drift_rows AS (
+  SELECT i.seq, i.source_table, i.committed_at, json_keys(i.image) AS keys, d.cols
+  FROM imaged i JOIN declared d USING (source_table)
+  WHERE ((i.source_db = 'game_billing' AND i.source_table IN ('user_info', 'recharge_info'))
+      OR (i.source_db = 'supply_hub' AND i.source_table = 't_provider'))
+    AND json_type(i.image) = 'OBJECT')
+""")
+
+SNAPSHOT_ENVELOPES_VIEW = """
+snapshot_envelopes AS (
+  SELECT 'game_billing' AS source_db, 'user_info' AS source_table, s.seq, u.user_id AS row_key,
+    CAST(to_json(struct_pack("before" := NULL, "after" := struct_pack(user_id := u.user_id, username := u.username,
+      phone_num := u.phone_num, login_time := epoch_ms(s.login_time), status := CAST(u.status AS INTEGER)),
+      op := 'r')) AS VARCHAR) AS value
+  FROM snapshot_users s JOIN user_base u ON u.user_id = s.user_id
+  UNION ALL
+  SELECT 'game_billing', 'recharge_info', seq, id,
+    CAST(to_json(struct_pack("before" := NULL, "after" := struct_pack(id := id, user_id := user_id, price := price,
+      action_time := epoch_ms(action_time), pay_method := pay_method, remark := remark), op := 'r')) AS VARCHAR)
+  FROM snapshot_recharges
+  UNION ALL
+  SELECT 'supply_hub', 't_provider', (SELECT position FROM positions WHERE source_table = 't_provider'), id,
+    CAST(to_json(struct_pack("before" := NULL, "after" := struct_pack(id := id, name := name,
+      description := description), op := 'r')) AS VARCHAR)
+  FROM provider_base)
+"""
+
+SNAPSHOT_SCAN_SQL = I.change_views_sql("SELECT * FROM snapshot_envelopes", extra_views=SNAPSHOT_ENVELOPES_VIEW)
+
+INITIAL_STARTUP_SQL = I.change_views_sql("""
+SELECT source_db, source_table, seq, row_key, value FROM snapshot_envelopes WHERE source_table <> 't_provider'
+UNION ALL
+SELECT c.source_db, c.source_table, c.seq, NULL, c.value FROM changes c JOIN positions p USING (source_table)
+WHERE c.source_db = 'game_billing' AND c.source_table IN ('user_info', 'recharge_info') AND c.seq > p.position
+""", extra_views=SNAPSHOT_ENVELOPES_VIEW)
+
+CHANGE_LOG_LANDING_SQL = I.change_views_sql("""
+SELECT c.seq, c.source_db, c.source_table, c.committed_at, CAST(c.committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date,
+       o.op, c.reason AS reject_reason, c.value
+FROM classified c LEFT JOIN ops o USING (seq)
+""")

@@ -129,3 +129,82 @@ def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "user-upserts")
     write_keyed(records, out)
     return spark.read.parquet(out).select("seq", "key", "value")
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+_ENRICHED_COLUMNS = ("seq, id, op, user_id, price, action_time, pay_method, remark, dim_hit, username, phone_num, "
+                     "login_time, status")
+
+DIM_STATE_SQL = I.change_views_sql("SELECT * FROM dim_state")
+
+ENRICH_ASOF_SQL = I.change_views_sql(f"SELECT {_ENRICHED_COLUMNS} FROM enriched_asof")
+
+ENRICH_LATEST_SQL = I.change_views_sql(f"SELECT {_ENRICHED_COLUMNS} FROM enriched_latest")
+
+_RECORD_JSON = """CAST(to_json(struct_pack(
+    "userInfo" := struct_pack("userId" := user_id, "username" := username, "phoneNum" := phone_num,
+                              "loginTime" := epoch_ms(login_time), "status" := status),
+    "price" := price, "actionTime" := epoch_ms(action_time), "payMethod" := pay_method, "remark" := remark))
+  AS VARCHAR)"""
+
+JSON_RECORDS_SQL = I.change_views_sql(f"SELECT seq, {_RECORD_JSON} AS value FROM enriched_asof")
+
+APPEND_SINK_SQL = JSON_RECORDS_SQL
+
+ENRICHED_RECORDS_READBACK_SQL = I.change_views_sql(
+    "SELECT seq, user_id, username, phone_num, login_time, status, price, action_time, pay_method, remark "
+    "FROM enriched_asof")
+
+ENRICHMENT_MISS_REPORT_SQL = I.change_views_sql("""
+SELECT reason, count(*) AS facts, count(DISTINCT user_id) AS users, sum(price) AS price_sum
+FROM (
+  SELECT e.user_id, e.price,
+    CASE WHEN s.first_seq IS NULL THEN 'never_seen' WHEN s.first_seq > e.seq THEN 'arrives_later'
+         ELSE 'deleted' END AS reason
+  FROM enriched_asof e
+  LEFT JOIN (SELECT key_text, min(seq) AS first_seq FROM dims GROUP BY key_text) s
+    ON s.key_text = CAST(e.user_id AS VARCHAR)
+  WHERE NOT e.dim_hit)
+GROUP BY reason
+""")
+
+ENRICH_ORDERING_DIFF_SQL = I.change_views_sql("""
+SELECT a.seq, a.user_id, a.dim_hit AS asof_hit, l.dim_hit AS latest_hit, a.username AS asof_username,
+       l.username AS latest_username
+FROM enriched_asof a JOIN enriched_latest l USING (seq)
+WHERE a.dim_hit IS DISTINCT FROM l.dim_hit OR a.username IS DISTINCT FROM l.username
+   OR a.phone_num IS DISTINCT FROM l.phone_num OR a.login_time IS DISTINCT FROM l.login_time
+   OR a.status IS DISTINCT FROM l.status
+""")
+
+UPSERT_SINK_SQL = I.change_views_sql("""
+SELECT seq, CAST(to_json(struct_pack(user_id := user_id)) AS VARCHAR) AS key,
+  CASE WHEN NOT is_deleted THEN CAST(to_json(struct_pack(user_id := user_id, username := username,
+    phone_num := phone_num, login_time := epoch_ms(login_time), status := status)) AS VARCHAR) END AS value
+FROM dims
+""")
+
+RECHARGE_ENRICHMENT_BACKFILL_SQL = I.change_views_sql(f"""
+SELECT seq, id, op, dim_hit, {_RECORD_JSON} AS value FROM (
+  SELECT f.seq, f.id, f.op, coalesce(NOT d.removes, false) AS dim_hit,
+    CASE WHEN NOT d.removes THEN d.user_id ELSE f.user_id END AS user_id,
+    CASE WHEN NOT d.removes THEN d.username END AS username,
+    CASE WHEN NOT d.removes THEN d.phone_num END AS phone_num,
+    CASE WHEN NOT d.removes THEN d.login_time END AS login_time,
+    CASE WHEN NOT d.removes THEN d.status END AS status,
+    f.price, f.action_time, f.pay_method, f.remark
+  FROM backfill_facts f ASOF LEFT JOIN backfill_dims d
+    ON d.key_text = CAST(f.user_id AS VARCHAR) AND f.seq >= d.seq)
+""", extra_views="""
+backfill_dims AS (
+  SELECT seq, key_text, user_id, username, phone_num, login_time, status,
+         coalesce(username = '__DELETED__', false) AS removes FROM snapshot_users
+  UNION ALL
+  SELECT seq, key_text, user_id, username, phone_num, login_time, status, removes FROM dims_marked
+  WHERE seq > (SELECT position FROM positions WHERE source_table = 'user_info')),
+backfill_facts AS (
+  SELECT seq, id, op, user_id, price, action_time, pay_method, remark FROM snapshot_recharges
+  UNION ALL
+  SELECT seq, id, op, user_id, price, action_time, pay_method, remark FROM facts
+  WHERE seq > (SELECT position FROM positions WHERE source_table = 'recharge_info'))
+""")

@@ -79,3 +79,35 @@ def mirror_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     gap = (F.when(F.col("_r").isNull(), "missing_in_replay").when(F.col("_m").isNull(), "extra_in_replay")
            .when(~same, "differs"))
     return joined.select("id", gap.alias("gap")).where(F.col("gap").isNotNull())
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+PROVIDER_MIRROR_BACKFILL_SQL = I.change_views_sql("""
+SELECT seq, CAST(to_json(struct_pack(id := id)) AS VARCHAR) AS key,
+  CASE WHEN op <> 'd' THEN CAST(to_json(struct_pack(id := id, name := name, description := description))
+    AS VARCHAR) END AS value
+FROM changelog
+""")
+
+UPSERT_COMPACT_SQL = I.change_views_sql("SELECT id, name, description, last_seq FROM compacted_mirror")
+
+PROVIDER_HISTORY_VERSIONS_SQL = I.change_views_sql("""
+SELECT id, name, description, seq AS valid_from_seq, next_seq AS valid_to_seq, next_seq IS NULL AS is_current
+FROM (SELECT CAST(id AS BIGINT) AS id, name, description, seq, op,
+             lead(seq) OVER (PARTITION BY id ORDER BY seq) AS next_seq
+      FROM changelog WHERE id IS NOT NULL)
+WHERE op <> 'd'
+""")
+
+PROVIDER_LENGTH_VIOLATIONS_SQL = I.change_views_sql("""
+SELECT seq, id, 'name' AS field, CAST(length(name) AS INTEGER) AS length FROM changelog WHERE length(name) > 32
+UNION ALL
+SELECT seq, id, 'description', CAST(length(description) AS INTEGER) FROM changelog WHERE length(description) > 64
+""")
+
+MIRROR_COVERAGE_GAP_SQL = I.change_views_sql("""
+SELECT coalesce(m.id, r.id) AS id,
+  CASE WHEN r.id IS NULL THEN 'missing_in_replay' WHEN m.id IS NULL THEN 'extra_in_replay' ELSE 'differs' END AS gap
+FROM merged_providers m FULL JOIN compacted_mirror r ON m.id = r.id
+WHERE r.id IS NULL OR m.id IS NULL OR m.name IS DISTINCT FROM r.name OR m.description IS DISTINCT FROM r.description
+""")

@@ -100,3 +100,60 @@ def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     row = F.struct("id", "name", "description")
     deleted = F.col("op") == "d"
     return rows.select("seq", R.envelope(F.when(deleted, row), F.when(~deleted, row), F.col("op")).alias("value"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+PARSE_DIM_SQL = I.change_views_sql(
+    "SELECT seq, key_text, user_id, is_deleted, username, phone_num, login_time, status FROM dims")
+
+PARSE_FACT_SQL = I.change_views_sql(
+    "SELECT seq, op, id, user_id, price, action_time, pay_method, remark FROM facts_all")
+
+FACT_KEY_FILTER_SQL = I.change_views_sql(
+    "SELECT seq, op, id, user_id, price, action_time, pay_method, remark FROM facts")
+
+DIM_KEY_FILTER_SQL = I.change_views_sql("SELECT seq, key_text, user_id FROM dims")
+
+DIM_TOMBSTONES_SQL = I.change_views_sql("SELECT seq, key_text, is_deleted FROM dims")
+
+NORMALIZE_TIMESTAMPS_SQL = I.change_views_sql(f"""
+SELECT seq, 'login_time' AS field, {I.sql_timestamp('login_time')} AS ts FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'user_info'
+UNION ALL
+SELECT seq, 'action_time', {I.sql_timestamp('action_time')} FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'recharge_info'
+""")
+
+NORMALIZE_INTS_SQL = I.change_views_sql(f"""
+SELECT seq, 'status' AS field, {I.sql_int('status', '0')} AS value FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'user_info'
+UNION ALL
+SELECT seq, 'price', {I.sql_int('price')} FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'recharge_info'
+UNION ALL
+SELECT seq, 'pay_method', {I.sql_int('pay_method')} FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'recharge_info'
+""")
+
+NORMALIZE_TEXT_SQL = I.change_views_sql(f"""
+SELECT seq, 'username' AS field, {I.sql_text('username')} AS value FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'user_info'
+UNION ALL
+SELECT seq, 'phone_num', {I.sql_text('phone_num')} FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'user_info'
+UNION ALL
+SELECT seq, 'remark', {I.sql_text('remark')} FROM imaged
+WHERE source_db = 'game_billing' AND source_table = 'recharge_info'
+""")
+
+CHANGELOG_TABLE_SQL = I.change_views_sql("SELECT seq, op, id, name, description FROM changelog")
+
+SELECT_ALL_SQL = CHANGELOG_TABLE_SQL
+
+ENVELOPE_ENCODE_SQL = I.change_views_sql("""
+SELECT seq, CAST(to_json(struct_pack(
+  "before" := CASE WHEN op = 'd' THEN struct_pack(id := id, name := name, description := description) END,
+  "after" := CASE WHEN op <> 'd' THEN struct_pack(id := id, name := name, description := description) END,
+  op := op)) AS VARCHAR) AS value
+FROM changelog
+""")

@@ -118,3 +118,60 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], 10000)
     return live.groupBy("pay_method").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "pay_method", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+LATE_FACT_REPORT_SQL = I.change_views_sql("""
+SELECT seq, id, user_id, action_time, committed_at,
+       (epoch_us(committed_at) - epoch_us(action_time)) / 3600000000.0 AS lag_hours
+FROM facts WHERE op = 'c' AND action_time IS NOT NULL
+  AND epoch_us(committed_at) - epoch_us(action_time) > 86400000000
+""")
+
+FACT_REVISION_REPORT_SQL = I.change_views_sql("""
+SELECT id, count(*) AS records, min(seq) AS first_seq, max(seq) AS last_seq, arg_max(op, seq) AS last_op,
+       CAST(sum(price) AS BIGINT) AS price_emitted
+FROM facts WHERE id IS NOT NULL GROUP BY id
+HAVING count(*) > 1 OR bool_or(op <> 'c')
+""")
+
+_POPULATION_VIEW = f"""
+population AS (
+  SELECT seq, {I.sql_long('user_id')} AS user_id FROM imaged
+  WHERE source_db = 'game_billing' AND source_table IN ('user_info', 'recharge_info'))
+"""
+
+HOT_KEY_REPORT_SQL = I.change_views_sql("""
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, user_id) AS INTEGER) AS rank, user_id, changes,
+       changes / (SELECT count(*) FROM population WHERE user_id IS NOT NULL) AS share
+FROM (SELECT user_id, count(*) AS changes FROM population WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY changes DESC, user_id LIMIT 20
+""", extra_views=_POPULATION_VIEW)
+
+RECHARGE_TOTALS_BY_USER_SQL = I.change_views_sql("""
+SELECT r.user_id, r.recharges, r.price_sum, u.username
+FROM (SELECT user_id, count(*) AS recharges, CAST(sum(price) AS BIGINT) AS price_sum FROM merged_recharges
+      GROUP BY user_id) r
+LEFT JOIN merged_users u ON u.key_text = CAST(r.user_id AS VARCHAR)
+""")
+
+RECHARGE_DAILY_BY_PAY_METHOD_SQL = I.change_views_sql("""
+SELECT CAST(action_time AT TIME ZONE 'UTC' AS DATE) AS action_date, pay_method, count(*) AS recharges,
+       CAST(sum(price) AS BIGINT) AS price_sum
+FROM merged_recharges GROUP BY ALL
+""")
+
+TOP_USERS_BY_RECHARGE_SQL = I.change_views_sql("""
+SELECT CAST(row_number() OVER (ORDER BY price_sum DESC, user_id) AS INTEGER) AS rank, user_id, price_sum
+FROM (SELECT user_id, CAST(sum(price) AS BIGINT) AS price_sum FROM merged_recharges WHERE price IS NOT NULL
+      GROUP BY user_id)
+ORDER BY price_sum DESC, user_id LIMIT 10
+""")
+
+ORPHAN_RECHARGES_SQL = I.change_views_sql("""
+SELECT r.id, r.user_id, r.price, r.action_time,
+  EXISTS (SELECT 1 FROM dims d WHERE d.key_text = CAST(r.user_id AS VARCHAR))
+  OR EXISTS (SELECT 1 FROM user_base b WHERE CAST(b.user_id AS VARCHAR) = CAST(r.user_id AS VARCHAR)) AS user_seen
+FROM merged_recharges r
+WHERE r.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM merged_users u WHERE u.key_text = CAST(r.user_id AS VARCHAR))
+""")

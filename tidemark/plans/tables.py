@@ -160,3 +160,79 @@ def delete_marker_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = I.dims(tb).where(~F.col("is_deleted") & (F.col("username") == DELETE_MARKER)) \
         .select("key_text", "seq", F.lit("log").alias("origin"))
     return snap.unionByName(log).dropDuplicates(["key_text", "seq"])
+
+
+# Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
+USER_DIM_MERGE_SQL = I.change_views_sql("SELECT * FROM merged_users")
+
+RECHARGE_TABLE_MERGE_SQL = I.change_views_sql("SELECT * FROM merged_recharges")
+
+PROVIDER_TABLE_MERGE_SQL = I.change_views_sql("SELECT * FROM merged_providers")
+
+USER_STATE_AS_OF_SQL = I.change_views_sql("""
+SELECT key_text, user_id, username, phone_num, login_time, status, seq AS last_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY seq DESC) AS rn FROM dims_marked
+      WHERE committed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')
+WHERE rn = 1 AND NOT removes
+""")
+
+USER_HISTORY_VERSIONS_SQL = I.change_views_sql("""
+SELECT key_text, user_id, username, phone_num, login_time, status, seq AS valid_from_seq, next_seq AS valid_to_seq,
+       next_seq IS NULL AS is_current
+FROM (SELECT *, lead(seq) OVER (PARTITION BY key_text ORDER BY seq) AS next_seq FROM dims_marked)
+WHERE NOT removes
+""")
+
+_USERS_DIFFER = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in USER_FIELDS)
+
+SNAPSHOT_LOG_RECONCILE_SQL = I.change_views_sql(f"""
+SELECT coalesce(a.key_text, b.key_text) AS key_text,
+  CASE WHEN b.key_text IS NULL THEN 'snapshot_only' WHEN a.key_text IS NULL THEN 'log_only'
+       WHEN {_USERS_DIFFER} THEN 'differs' ELSE 'match' END AS outcome
+FROM snapshot_users a FULL JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY seq DESC) AS rn FROM dims_marked
+                 WHERE seq <= (SELECT position FROM positions WHERE source_table = 'user_info'))
+  WHERE rn = 1 AND NOT removes) b ON a.key_text = b.key_text
+""")
+
+SNAPSHOT_DIFF_CHANGES_SQL = I.change_views_sql(f"""
+SELECT coalesce(a.key_text, b.key_text) AS key_text,
+  CASE WHEN b.key_text IS NULL THEN 'delete' WHEN a.key_text IS NULL THEN 'insert' ELSE 'update' END AS change,
+  b.user_id, b.username, b.phone_num, b.login_time, b.status
+FROM snapshot_users a FULL JOIN merged_users b ON a.key_text = b.key_text
+WHERE a.key_text IS NULL OR b.key_text IS NULL OR {_USERS_DIFFER}
+""")
+
+KEY_CHANGES_VIEW = f"""
+key_changes AS (
+  SELECT seq, before_key, after_key FROM (
+    SELECT seq, {I.sql_key_text('user_id', "json_extract(doc, '$.before')")} AS before_key,
+                {I.sql_key_text('user_id', "json_extract(doc, '$.after')")} AS after_key
+    FROM ops
+    WHERE source_db = 'game_billing' AND source_table = 'user_info' AND op <> 'd'
+      AND json_type(doc, '$.before') = 'OBJECT' AND json_type(doc, '$.after') = 'OBJECT')
+  WHERE before_key IS NOT NULL AND after_key IS NOT NULL AND before_key <> after_key)
+"""
+
+KEY_CHANGE_AUDIT_SQL = I.change_views_sql("""
+SELECT k.seq, k.before_key, k.after_key, s.key_text IS NOT NULL AS old_key_live
+FROM key_changes k LEFT JOIN dim_state s ON s.key_text = k.before_key
+""", extra_views=KEY_CHANGES_VIEW)
+
+KEY_RENAME_CHAINS_SQL = ("WITH RECURSIVE " + I.change_views_sql("""
+SELECT start_key, arg_max(cur, hops) AS final_key, CAST(max(hops) AS INTEGER) AS hops FROM walk GROUP BY start_key
+""", extra_views=KEY_CHANGES_VIEW + """,
+edges AS (SELECT before_key AS src, arg_max(after_key, seq) AS dst FROM key_changes GROUP BY before_key),
+walk(start_key, cur, hops, seen) AS (
+  SELECT src, dst, 1, [src, dst] FROM edges
+  UNION ALL
+  SELECT w.start_key, e.dst, w.hops + 1, list_append(w.seen, e.dst)
+  FROM walk w JOIN edges e ON e.src = w.cur
+  WHERE NOT list_contains(w.seen, e.dst))
+""")[len("WITH "):])
+
+DELETE_MARKER_COLLISIONS_SQL = I.change_views_sql("""
+SELECT key_text, seq, 'snapshot' AS origin FROM snapshot_users WHERE username = '__DELETED__'
+UNION
+SELECT key_text, seq, 'log' FROM dims WHERE NOT is_deleted AND username = '__DELETED__'
+""")
