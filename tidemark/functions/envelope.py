@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import field, is_object, present, variant_type
+from tidemark.session import prepare
 
 # Reasons a record is unusable, in the order they are tested.
 REJECT_REASONS = ("null_value", "empty", "unparseable", "json_null", "not_object")
@@ -48,6 +49,7 @@ def decode(changes: DataFrame) -> DataFrame:
     ``before`` or ``record``), and the variants ``_doc`` (the record, null
     when rejected) and ``_image`` (the row image).
     """
+    prepare(changes.sparkSession)
     parsed = changes.select("*", F.explode(F.array(F.try_parse_json("value"))).alias(ROOT))
     root = F.col(ROOT)
     classified = parsed.select(
