@@ -63,7 +63,7 @@ def decode(changes: DataFrame) -> DataFrame:
     )
     doc = F.col(DOC)
     after, before = field(doc, "after"), field(doc, "before")
-    return classified.select(
+    return fence(classified.select(
         *changes.columns, "reason", "rejected",
         op_code(doc).alias("op"),
         (op_code(doc) == "d").alias("is_delete"),
@@ -72,7 +72,18 @@ def decode(changes: DataFrame) -> DataFrame:
          .alias("image_source"),
         doc,
         F.when(present(after), after).when(present(before), before).otherwise(doc).alias(IMAGE),
-    )
+    ))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate the columns computed so far once, and stop later filters from being pushed below here.
+
+    Catalyst pushes a filter below the projections that compute its inputs by
+    substituting their expressions, so a filter on a derived column (a key
+    read out of a JSON image) would re-evaluate the whole derivation.  Passing
+    the row through a one-row generator keeps it computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def usable(decoded: DataFrame) -> DataFrame:

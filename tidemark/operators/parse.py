@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import (
     lenient_int, lenient_long, lenient_text, lenient_timestamp, strict_key_text,
 )
-from tidemark.functions.envelope import decode, t, usable, v, with_fields
+from tidemark.functions.envelope import decode, fence, t, usable, v, with_fields
 from tidemark.schemas import DELETE_MARKER
 
 DIM_COLUMNS = ("seq", "key_text", "user_id", "is_deleted", "username", "phone_num", "login_time", "status")
@@ -18,7 +18,7 @@ FACT_COLUMNS = ("seq", "op", "id", "user_id", "price", "action_time", "pay_metho
 PROVIDER_COLUMNS = ("seq", "op", "id", "name", "description")
 
 
-def dim_keys(changes: DataFrame) -> DataFrame:
+def dim_keys(changes: DataFrame, decoded: bool = False) -> DataFrame:
     """Decoded user changes with a valid key: adds ``key_text`` and ``user_id``.
 
     The key is the image's ``user_id`` written as a JSON integer, or as a
@@ -26,22 +26,23 @@ def dim_keys(changes: DataFrame) -> DataFrame:
     exactly (``"00100234"`` stays a key of its own).  Changes without such a
     key are dropped.
     """
-    fields = with_fields(usable(decode(changes)), ["user_id"], typed=["user_id"])
+    fields = with_fields(usable(changes if decoded else decode(changes)), ["user_id"], typed=["user_id"])
     key_text = strict_key_text(v("user_id"), t("user_id"))
-    keyed = fields.select("*", key_text.alias("key_text")).where(F.col("key_text").isNotNull())
+    keyed = fence(fields.select("*", key_text.alias("key_text"))).where(F.col("key_text").isNotNull())
     return keyed.withColumn("user_id", F.col("key_text").cast("bigint"))
 
 
-def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:
     """User changes as typed rows: key, delete flag and the five user fields.
 
     ``is_deleted`` is true exactly when the op is ``d``; a delete carries no
     fields.  Otherwise fields come from the row image: text fields leniently,
     ``login_time`` as epoch milliseconds or ``yyyy-MM-dd HH:mm:ss`` text in
     ``zone``, ``status`` as a lenient int defaulting to 0.  Other fields of
-    the image are ignored and absent ones are null.
+    the image are ignored and absent ones are null.  ``decoded`` says the
+    input already went through :func:`decode`.
     """
-    keyed = with_fields(dim_keys(changes), ["username", "phone_num", "login_time", "status"],
+    keyed = with_fields(dim_keys(changes, decoded), ["username", "phone_num", "login_time", "status"],
                         typed=["login_time"])
     deleted = F.col("is_delete")
 
@@ -69,15 +70,15 @@ def apply_delete_marker(dims: DataFrame, marker: str | None = DELETE_MARKER) ->
     return dims.withColumn("is_deleted", F.col("is_deleted") | F.col("username").eqNullSafe(marker))
 
 
-def parse_fact(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+def parse_fact(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:
     """Recharge changes as typed facts carrying only the user id.
 
     The op is carried as a side column only: an update or a delete yields an
     ordinary fact from its row image (a delete's before row).
     """
-    fields = with_fields(usable(decode(changes)),
+    fields = with_fields(usable(changes if decoded else decode(changes)),
                          ["id", "user_id", "price", "action_time", "pay_method", "remark"], typed=["action_time"])
-    return fields.select(
+    return fence(fields.select(
         "seq", "op",
         lenient_long(v("id")).alias("id"),
         lenient_long(v("user_id")).alias("user_id"),
@@ -86,7 +87,7 @@ def parse_fact(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = ())
         lenient_int(v("pay_method")).alias("pay_method"),
         lenient_text(v("remark")).alias("remark"),
         *keep,
-    )
+    ))
 
 
 def fact_key_filter(facts: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def changelog_table(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     before = F.try_variant_get(doc, "$.before", "variant")
     after_obj = F.try_variant_get(after, "$", "struct<>").isNotNull()
     before_obj = F.try_variant_get(before, "$", "struct<>").isNotNull()
-    rows = decoded.select("*", F.when(after_obj, after).when(before_obj, before).alias("_row")) \
+    rows = fence(decoded.select("*", F.when(after_obj, after).when(before_obj, before).alias("_row"))) \
         .where(F.col("_row").isNotNull())
     typed = with_fields(rows, ["id", "name", "description"], typed=["id"], source="_row")
     raw_id = F.try_variant_get(v("id"), "$", "bigint")

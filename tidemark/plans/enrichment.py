@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from tidemark.operators import enrich as E
+from tidemark.operators import parse as P
 from tidemark.operators import records as R
 from tidemark.operators import state as S
 from tidemark.operators.parse import apply_delete_marker
@@ -51,6 +54,25 @@ def enriched_records_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.read_enriched_records(json_records(spark, data_dir))
 
 
+def backfill_inputs(tb: Tables, decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Facts and user changes of the backfill: snapshots as ``r`` changes, then the log after them.
+
+    ``decoded`` may hold the user and recharge changes already decoded, so a
+    job that also quarantines rejects parses each record once.
+    """
+    pos = I.positions(tb)
+    p_user, p_fact = pos[USER_INFO.table], pos[RECHARGE_INFO.table]
+    if decoded is None:
+        log_dims, log_facts = I.dims(tb), I.facts(tb)
+    else:
+        log_dims = P.parse_dim(decoded.where(F.col("source_table") == USER_INFO.table), decoded=True)
+        log_facts = P.fact_key_filter(P.parse_fact(decoded.where(F.col("source_table") == RECHARGE_INFO.table),
+                                                   decoded=True))
+    dims = I.snapshot_dims(tb, p_user).unionByName(log_dims.where(F.col("seq") > F.lit(p_user)))
+    facts = I.snapshot_facts(tb, p_fact).unionByName(log_facts.where(F.col("seq") > F.lit(p_fact)))
+    return facts, dims
+
+
 def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot plus later changes, enriched as of each fact's position: ``seq, id, op, dim_hit, value``.
 
@@ -59,12 +81,7 @@ def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     changes of the two tables after it.
     """
     tb = Tables(spark, data_dir)
-    pos = I.positions(tb)
-    p_user, p_fact = pos[USER_INFO.table], pos[RECHARGE_INFO.table]
-    dims = I.snapshot_dims(tb, p_user).unionByName(
-        I.dims(tb).where(F.col("seq") > F.lit(p_user)))
-    facts = I.snapshot_facts(tb, p_fact).unionByName(
-        I.facts(tb).where(F.col("seq") > F.lit(p_fact)))
+    facts, dims = backfill_inputs(tb)
     enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb))
     return R.json_records(enriched, keep=("seq", "id", "op", "dim_hit"))
 
@@ -72,16 +89,23 @@ def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment backfill and publish it.
 
-    Unusable change records of the two tables go to a quarantine folder
+    The two tables' change records are decoded once (kept in memory and on
+    disk for the two outputs).  Unusable records go to a quarantine folder
     with their reason; the records are appended to an output folder next to
     it, with ``seq``, ``id`` and ``op`` beside each record.  Returns the
     published records as read back from the output folder.
     """
     tb = Tables(spark, data_dir)
     out = run_dir(spark, "recharge-backfill")
-    rejects = decode(I.user_changes(tb).unionByName(I.recharge_changes(tb))).where(F.col("rejected"))
-    quarantine(rejects, f"{out}/quarantine")
-    append_records(backfill_records(spark, data_dir), f"{out}/records")
+    decoded = decode(I.user_changes(tb).unionByName(I.recharge_changes(tb))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(decoded.where(F.col("rejected")), f"{out}/quarantine")
+        facts, dims = backfill_inputs(tb, decoded)
+        enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb))
+        append_records(R.json_records(enriched, keep=("seq", "id", "op", "dim_hit")), f"{out}/records")
+    finally:
+        decoded.unpersist()
     return read_records(spark, f"{out}/records")
 
 

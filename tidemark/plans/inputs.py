@@ -10,7 +10,7 @@ from tidemark.operators.enrich import hot_user_keys
 from tidemark.operators.skew import DEFAULT_POLICY, HotKey, SkewPolicy
 from tidemark.schemas import RECHARGE_INFO, T_PROVIDER, USER_INFO
 from tidemark.sources.select import change_dedup, only_table, spread
-from tidemark.sources.snapshot import snapshot_position, typed_snapshot_rows
+from tidemark.sources.snapshot import snapshot_positions, typed_snapshot_rows
 from tidemark.sources.tables import Tables
 
 
@@ -64,7 +64,11 @@ def snapshot_facts(tb: Tables, position: int) -> DataFrame:
 
 def positions(tb: Tables) -> dict[str, int]:
     """Snapshot positions of the three captured tables."""
-    return {t.table: snapshot_position(tb.snapshot_points, t) for t in (USER_INFO, RECHARGE_INFO, T_PROVIDER)}
+    found = snapshot_positions(tb.snapshot_points)
+    missing = [t.qualified for t in (USER_INFO, RECHARGE_INFO, T_PROVIDER) if (t.database, t.table) not in found]
+    if missing:
+        raise ValueError(f"no snapshot position for {', '.join(missing)}")
+    return {t.table: found[(t.database, t.table)] for t in (USER_INFO, RECHARGE_INFO, T_PROVIDER)}
 
 
 def hot_users(tb: Tables, policy: SkewPolicy = DEFAULT_POLICY) -> list[HotKey]:

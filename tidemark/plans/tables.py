@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import strict_key_text, variant_type
-from tidemark.functions.envelope import decode, usable
+from tidemark.functions.envelope import decode, fence, usable
 from tidemark.operators import graph as G
 from tidemark.operators import state as S
 from tidemark.operators import versions as V
@@ -130,7 +130,7 @@ def key_changes(tb: Tables) -> DataFrame:
     both = decoded.where((F.col("op") != "d")
                          & F.try_variant_get(doc, "$.before", "struct<>").isNotNull()
                          & F.try_variant_get(doc, "$.after", "struct<>").isNotNull())
-    keys = both.select("seq", key("before").alias("before_key"), key("after").alias("after_key"))
+    keys = fence(both.select("seq", key("before").alias("before_key"), key("after").alias("after_key")))
     return change_dedup(keys.where(F.col("before_key").isNotNull() & F.col("after_key").isNotNull()
                                    & (F.col("before_key") != F.col("after_key"))))
 

@@ -27,6 +27,16 @@ def snapshot_position(points: DataFrame, table: SourceTable) -> int:
     return int(row["p"])
 
 
+def snapshot_positions(points: DataFrame) -> dict[tuple[str, str], int]:
+    """Log position of every snapshotted table, keyed by ``(database, table)``.
+
+    ``snapshot_points`` has one row per snapshotted table (copies aside), so
+    this reads a handful of rows in one small job.
+    """
+    rows = points.groupBy("source_db", "source_table").agg(F.max("position").alias("p")).collect()
+    return {(r["source_db"], r["source_table"]): int(r["p"]) for r in rows}
+
+
 def typed_snapshot_rows(base: DataFrame, table: SourceTable) -> DataFrame:
     """Snapshot rows with zone-less datetimes read as UTC instants and small ints widened."""
     cols = []
