@@ -30,7 +30,7 @@ _MIN_SEQ = -(2 ** 63)
 
 
 def _user_struct(live):
-    return F.struct(live.alias("live"), *[F.col(c) for c in _USER_FIELDS])
+    return F.struct(live.alias("live"), F.col("seq").alias("version_seq"), *[F.col(c) for c in _USER_FIELDS])
 
 
 def _events(facts: DataFrame, dims: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def hot_user_keys(facts_sample: DataFrame, dims_sample: DataFrame,
 
 
 def enrich_asof(facts: DataFrame, dims: DataFrame, delete_marker: str | None = DELETE_MARKER,
-                hot: list[HotKey] | None = None) -> DataFrame:
+                hot: list[HotKey] | None = None, with_version: bool = False) -> DataFrame:
     """Each fact with the user row in force at its ``seq``.
 
     ``facts``: ``seq, id, op, user_id, price, action_time, pay_method, remark``
@@ -79,7 +79,9 @@ def enrich_asof(facts: DataFrame, dims: DataFrame, delete_marker: str | None = D
     ``seq`` apply first.  No row yet, or a deleted one, is a miss
     (``dim_hit`` false, user fields null).  Repeated deliveries (same
     ``seq``) count once.  ``hot`` lists keys to split into ``seq`` ranges
-    (:func:`hot_user_keys`).  Output columns: :data:`ENRICHED_COLUMNS`.
+    (:func:`hot_user_keys`).  Output columns: :data:`ENRICHED_COLUMNS`, and
+    with ``with_version`` also ``user_version_seq``, the position of the user
+    change that wrote the row a hit found.
     """
     dims = apply_delete_marker(dims, delete_marker)
     events = _events(facts, dims)
@@ -99,10 +101,12 @@ def enrich_asof(facts: DataFrame, dims: DataFrame, delete_marker: str | None = D
         "seq", "id", "_side", "_fact", state.alias("_state"), repeat.alias("_repeat"))
     facts_seen = walked.where((F.col("_side") == 1) & ~F.coalesce(F.col("_repeat"), F.lit(False)))
     hit = F.coalesce(F.col("_state.live"), F.lit(False))
+    version = [F.when(hit, F.col("_state.version_seq")).alias("user_version_seq")] if with_version else []
     return facts_seen.select(
         "seq", "id", "_fact.op", "_fact.user_id", "_fact.price", "_fact.action_time", "_fact.pay_method",
         "_fact.remark", hit.alias("dim_hit"),
-        *[F.when(hit, F.col(f"_state.{c}")).alias(c) for c in ("username", "phone_num", "login_time", "status")])
+        *[F.when(hit, F.col(f"_state.{c}")).alias(c) for c in ("username", "phone_num", "login_time", "status")],
+        *version)
 
 
 def enrich_latest(facts: DataFrame, dims: DataFrame, delete_marker: str | None = DELETE_MARKER) -> DataFrame:

@@ -20,6 +20,7 @@ from tidemark.session import run_dir
 from tidemark.sources.select import change_dedup
 from tidemark.sources.tables import Tables
 from tidemark.functions.envelope import decode
+from tidemark.functions.time import utc_date
 
 
 def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +140,34 @@ def enrich_ordering_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("a_username").alias("asof_username"), F.col("l_username").alias("latest_username"))
 
 
+def enrichment_hit_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of commit: recharges enriched, hits, misses and the hit rate of the as-of lookup.
+
+    A falling hit rate shows user changes arriving late or being lost in
+    capture before it shows in consumers' reports.
+    """
+    tb = Tables(spark, data_dir)
+    facts = I.facts(tb, keep=("committed_at",))
+    enriched = E.enrich_asof(facts.drop("committed_at"), I.dims(tb), hot=I.hot_users(tb))
+    days = change_dedup(facts.select("seq", utc_date(F.col("committed_at")).alias("commit_date")))
+    daily = enriched.select("seq", "dim_hit").join(days, "seq").groupBy("commit_date").agg(
+        F.count(F.lit(1)).alias("facts"), F.sum(F.col("dim_hit").cast("long")).alias("hits"))
+    return daily.select("commit_date", "facts", "hits", (F.col("facts") - F.col("hits")).alias("misses"),
+                        (F.col("hits") / F.col("facts")).alias("hit_rate"))
+
+
+def fact_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recharge with the user version it was enriched with.
+
+    ``user_version_seq`` is the log position where that user row began (the
+    ``valid_from_seq`` of user_history_versions), null on a miss; joining on
+    it audits exactly which user data each published record carried.
+    """
+    tb = Tables(spark, data_dir)
+    enriched = E.enrich_asof(I.facts(tb), I.dims(tb), hot=I.hot_users(tb), with_version=True)
+    return enriched.select("seq", "id", "user_id", "dim_hit", "user_version_seq")
+
+
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish enriched records to an append-only folder and read them back, repeats removed by seq."""
     out = run_dir(spark, "enriched-records")
@@ -232,3 +261,17 @@ backfill_facts AS (
   SELECT seq, id, op, user_id, price, action_time, pay_method, remark FROM facts
   WHERE seq > (SELECT position FROM positions WHERE source_table = 'recharge_info'))
 """)
+
+ENRICHMENT_HIT_RATE_DAILY_SQL = I.change_views_sql("""
+SELECT CAST(f.committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date, count(*) AS facts,
+       sum(CASE WHEN e.dim_hit THEN 1 ELSE 0 END) AS hits, sum(CASE WHEN e.dim_hit THEN 0 ELSE 1 END) AS misses,
+       sum(CASE WHEN e.dim_hit THEN 1 ELSE 0 END) / count(*) AS hit_rate
+FROM enriched_asof e JOIN facts f USING (seq)
+GROUP BY ALL
+""")
+
+FACT_USER_VERSION_SQL = I.change_views_sql("""
+SELECT f.seq, f.id, f.user_id, coalesce(NOT d.removes, false) AS dim_hit,
+       CASE WHEN NOT d.removes THEN d.seq END AS user_version_seq
+FROM facts f ASOF LEFT JOIN dims_marked d ON d.key_text = CAST(f.user_id AS VARCHAR) AND f.seq > d.seq
+""")

@@ -33,9 +33,9 @@ def _run(stream: DataFrame, sink: str, checkpoint: str, name: str, mode: str = "
 
 
 def run_enrich_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, spread_to: int | None = None):
     """Enrich recharges from the change stream with keyed user state; typed rows to ``sink``."""
-    changes = read_change_stream(spark, source, max_files_per_trigger)
+    changes = read_change_stream(spark, source, max_files_per_trigger, spread_to)
     return _run(SE.enrich_changes(changes), sink, checkpoint, "enrich_stream")
 
 
@@ -52,12 +52,12 @@ def run_quarantine_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
 
 def run_recharge_enrichment_stream(spark: SparkSession, source: str, sink: str, quarantine: str, checkpoint: str,
-                                   max_files_per_trigger: int | None = None):
+                                   max_files_per_trigger: int | None = None, spread_to: int | None = None):
     """Publish enriched recharge records (``seq, id, op, dim_hit, value``) and quarantine unusable records.
 
     Two queries share the source, each with its own checkpoint under ``checkpoint``.
     """
-    changes = read_change_stream(spark, source, max_files_per_trigger)
+    changes = read_change_stream(spark, source, max_files_per_trigger, spread_to)
     records = SE.enriched_records(SE.enrich_changes(changes))
     _run(records, sink, f"{checkpoint}/records", "recharge_records")
     only_two = changes.where(F.col("source_db") == USER_INFO.database) \

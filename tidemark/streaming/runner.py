@@ -12,13 +12,20 @@ from tidemark.schemas import BINLOG
 from tidemark.session import prepare
 
 
-def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed change log under ``path`` as a stream with the declared log schema."""
+def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       spread_to: int | None = None) -> DataFrame:
+    """The landed change log under ``path`` as a stream with the declared log schema.
+
+    With ``spread_to``, each micro-batch is dealt round-robin over that many
+    tasks before decoding: useful when a batch is a few large files, and
+    unnecessary when batches span many files.
+    """
     prepare(spark)
     reader = spark.readStream.schema(BINLOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def read_topic_changes(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
