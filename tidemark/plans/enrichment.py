@@ -37,7 +37,7 @@ def enrich_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recharge looked up in the final user table."""
     tb = Tables(spark, data_dir)
-    return E.enrich_latest(change_dedup(I.facts(tb)), I.dims(tb))
+    return E.enrich_latest(I.facts(tb), I.dims(tb))
 
 
 def dim_hit_flag(spark: SparkSession, data_dir: str) -> DataFrame:

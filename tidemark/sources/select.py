@@ -62,15 +62,21 @@ def change_dedup(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
+# Inputs with more splits than this are never reshuffled for decoding: past a
+# few dozen splits (a few GB) the shuffle would cost more than idle cores.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(changes: DataFrame) -> DataFrame:
     """Spread a small input over every core before per-record decoding.
 
-    A scan yields one task per file split; a folder with few splits would
-    leave most cores idle during JSON decoding.  Inputs that already have at
-    least as many splits as the cluster has cores are left as they are, so
-    large inputs are never reshuffled.
+    A scan yields one task per file split; a folder with a handful of splits
+    would leave most cores idle during JSON decoding.  Only inputs with
+    fewer splits than cores and at most :data:`SPREAD_MAX_SPLITS` splits are
+    dealt round-robin; larger inputs keep their scan partitioning.
     """
     cores = changes.sparkSession.sparkContext.defaultParallelism
-    if changes.rdd.getNumPartitions() >= cores:
+    splits = changes.rdd.getNumPartitions()
+    if splits >= cores or splits > SPREAD_MAX_SPLITS:
         return changes
     return changes.repartition(cores)
