@@ -11,15 +11,18 @@ from tidemark.operators.skew import HotKey, assign_pieces, hot_table
 def next_change_seq(changes: DataFrame, key: str, seq: str = "seq", hot: list[HotKey] | None = None) -> DataFrame:
     """Add ``_next_seq``: the ``seq`` of the key's next change, null for its last.
 
-    ``changes`` holds one row per change.  Keys in ``hot`` are cut into
-    ``seq`` ranges; the last change of a range looks up the first change of
-    the key's next non-empty range in a table of one row per range.
+    Repeated deliveries (same key and ``seq``) count once; they are removed
+    inside the key partitioning the window needs, so there is one shuffle.
+    Keys in ``hot`` are cut into ``seq`` ranges; the last change of a range
+    looks up the first change of the key's next non-empty range in a table
+    of one row per range.
     """
     if not hot:
         w = Window.partitionBy(key).orderBy(seq)
-        return changes.withColumn("_next_seq", F.lead(seq).over(w))
+        once = changes.repartition(key).dropDuplicates([key, seq])
+        return once.withColumn("_next_seq", F.lead(seq).over(w))
     table = hot_table(changes.sparkSession, hot)
-    pieced = assign_pieces(changes, table, key, seq)
+    pieced = assign_pieces(changes, table, key, seq).repartition(key, "_piece").dropDuplicates([key, "_piece", seq])
     within = pieced.withColumn("_next_seq", F.lead(seq).over(Window.partitionBy(key, "_piece").orderBy(seq)))
     firsts = pieced.where(F.col("_hot")).groupBy(key, "_piece").agg(F.min(seq).alias("_first"))
     after = Window.partitionBy(key).orderBy("_piece").rowsBetween(1, Window.unboundedFollowing)

@@ -80,7 +80,7 @@ def user_state_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime =
 def user_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user version, with the positions where it began and ended."""
     tb = Tables(spark, data_dir)
-    dims = change_dedup(apply_delete_marker(I.dims(tb)))
+    dims = apply_delete_marker(I.dims(tb))
     return V.versions(dims, "key_text", USER_FIELDS, "is_deleted", hot=I.hot_users(tb))
 
 
