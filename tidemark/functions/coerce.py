@@ -46,11 +46,6 @@ def is_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>").isNotNull()
 
 
-def is_json_null(value: Column) -> Column:
-    """True for a present JSON ``null`` (a missing field is SQL null instead)."""
-    return value.isNotNull() & F.is_variant_null(value)
-
-
 def present(value: Column) -> Column:
     """Present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -13,10 +13,6 @@ from tidemark.functions.coerce import (
 from tidemark.functions.envelope import decode, fence, t, usable, v, with_fields
 from tidemark.schemas import DELETE_MARKER
 
-DIM_COLUMNS = ("seq", "key_text", "user_id", "is_deleted", "username", "phone_num", "login_time", "status")
-FACT_COLUMNS = ("seq", "op", "id", "user_id", "price", "action_time", "pay_method", "remark")
-PROVIDER_COLUMNS = ("seq", "op", "id", "name", "description")
-
 
 def dim_keys(changes: DataFrame, decoded: bool = False) -> DataFrame:
     """Decoded user changes with a valid key: adds ``key_text`` and ``user_id``.

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.parse import apply_delete_marker
 from tidemark.schemas import DELETE_MARKER
 
-USER_STATE_COLUMNS = ("key_text", "user_id", "username", "phone_num", "login_time", "status", "last_seq")
-
-
 def last_write_wins(changes: DataFrame, keys: Sequence[str], fields: Sequence[str],
                     deleted: str = "is_deleted", seq: str = "seq") -> DataFrame:
     """The latest change per key; keys whose latest change deletes are dropped.

@@ -86,30 +86,3 @@ DELETE_MARKER = "__DELETED__"
 
 # Dimension columns carried by user changes and user state, in output order.
 USER_FIELDS = ("user_id", "username", "phone_num", "login_time", "status")
-
-# Fact columns carried by recharge changes, in output order.
-FACT_FIELDS = ("seq", "op", "id", "user_id", "price", "action_time", "pay_method", "remark")
-
-USER_ROW = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("phone_num", T.StringType()),
-    T.StructField("login_time", T.TimestampType()),
-    T.StructField("status", T.IntegerType()),
-])
-
-ENRICHED = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("price", T.IntegerType()),
-    T.StructField("action_time", T.TimestampType()),
-    T.StructField("pay_method", T.IntegerType()),
-    T.StructField("remark", T.StringType()),
-    T.StructField("dim_hit", T.BooleanType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("phone_num", T.StringType()),
-    T.StructField("login_time", T.TimestampType()),
-    T.StructField("status", T.IntegerType()),
-])

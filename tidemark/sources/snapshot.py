@@ -7,26 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import ntz_as_utc
 from tidemark.operators.records import envelope, row_struct
-from tidemark.schemas import RECHARGE_INFO, T_PROVIDER, USER_INFO, SourceTable
+from tidemark.schemas import T_PROVIDER, SourceTable
 from tidemark.sources.select import change_dedup, only_table
 
-SNAPSHOT_COLUMNS = ("source_db", "source_table", "seq", "row_key", "value")
-
-
-def snapshot_position(points: DataFrame, table: SourceTable) -> int:
-    """The log position a table's snapshot reflects (changes up to it, none after).
-
-    ``snapshot_points`` holds one row per snapshotted table, so this lookup
-    reads a handful of rows; the position then becomes a literal that the
-    parquet scan of the change log can prune row groups with.
-    """
-    row = points.where((F.col("source_db") == table.database) & (F.col("source_table") == table.table)) \
-        .agg(F.max("position").alias("p")).first()
-    if row is None or row["p"] is None:
-        raise ValueError(f"no snapshot position for {table.qualified}")
-    return int(row["p"])
-
-
 def snapshot_positions(points: DataFrame) -> dict[tuple[str, str], int]:
     """Log position of every snapshotted table, keyed by ``(database, table)``.
 
@@ -94,5 +77,5 @@ def earliest_replay(binlog: DataFrame, table: SourceTable = T_PROVIDER) -> DataF
     return change_dedup(only_table(binlog, table)).select("seq", "msg_key", "value", "committed_at")
 
 
-__all__ = ["snapshot_position", "typed_snapshot_rows", "snapshot_scan", "log_after", "initial_startup",
-           "earliest_replay", "USER_INFO", "RECHARGE_INFO", "T_PROVIDER"]
+__all__ = ["snapshot_positions", "typed_snapshot_rows", "snapshot_scan", "log_after", "initial_startup",
+           "earliest_replay"]
