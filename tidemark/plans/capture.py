@@ -42,9 +42,17 @@ def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_image(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row image of every distinct usable change, and where it came from."""
-    return usable(_decoded(spark, data_dir)).select(
-        "seq", "source_table", "image_source", F.to_json("_image").alias("image")).dropDuplicates(["seq"])
+    """The row image of every distinct usable change, and where it came from.
+
+    The image text is cut from the record as written (numbers keep their
+    spelling), re-serialised compactly.
+    """
+    source = F.col("image_source")
+    text = (F.when(source == "after", F.get_json_object("value", "$.after"))
+            .when(source == "before", F.get_json_object("value", "$.before"))
+            .otherwise(F.get_json_object("value", "$")))
+    return usable(_decoded(spark, data_dir)).select("seq", "source_table", "image_source", text.alias("image")) \
+        .dropDuplicates(["seq"])
 
 
 def op_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +203,8 @@ REJECT_MALFORMED_SQL = I.change_views_sql(
 
 OP_CODE_SQL = I.change_views_sql("SELECT seq, op, op = 'd' AS is_delete FROM ops")
 
+ROW_IMAGE_SQL = I.change_views_sql("SELECT seq, source_table, image_source, CAST(image AS VARCHAR) AS image FROM imaged")
+
 EARLIEST_REPLAY_SQL = I.change_views_sql("""
 SELECT seq, msg_key, value, committed_at FROM changes WHERE source_db = 'supply_hub' AND source_table = 't_provider'
 """)

@@ -275,3 +275,9 @@ SELECT f.seq, f.id, f.user_id, coalesce(NOT d.removes, false) AS dim_hit,
        CASE WHEN NOT d.removes THEN d.seq END AS user_version_seq
 FROM facts f ASOF LEFT JOIN dims_marked d ON d.key_text = CAST(f.user_id AS VARCHAR) AND f.seq > d.seq
 """)
+
+DIM_HIT_FLAG_SQL = I.change_views_sql("""
+SELECT seq, dim_hit, struct_pack(user_id := user_id, username := username, phone_num := phone_num,
+                                 login_time := login_time, status := status) AS user_info
+FROM enriched_asof
+""")
