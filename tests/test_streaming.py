@@ -64,3 +64,28 @@ def test_dim_state_and_compaction_streams(spark):
     assert users == {"2": ("b", 4)}
     providers = {r.id: (r.name, r.last_seq) for r in J.read_compacted(spark, f"{work}/providers").collect()}
     assert providers == {5: ("q", 5)}
+
+
+def test_unordered_sources_in_one_batch_equal_latest_lookup(spark):
+    from tidemark.operators import enrich as E
+    from tidemark.operators import parse as P
+    from tidemark.schemas import RECHARGE_INFO, USER_INFO
+    from tidemark.sources.select import only_table
+
+    work = tempfile.mkdtemp(prefix="tidemark-stream-test-")
+    users = [(2, "user_info", {"after": {"user_id": 7, "username": "A"}}),
+             (4, "user_info", {"after": {"user_id": 7, "username": "B"}}),
+             (6, "user_info", {"before": {"user_id": 8}, "op": "d"}),
+             (9, "user_info", {"after": {"user_id": 9, "username": "Z"}})]
+    facts = [_fact(1, 7), _fact(3, 7), _fact(5, 8), _fact(7, 9), _fact(8, 10), _fact(8, 10)]
+    os.makedirs(f"{work}/users")
+    os.makedirs(f"{work}/recharges")
+    _arrive(spark, f"{work}/users", 0, users)
+    _arrive(spark, f"{work}/recharges", 0, facts)
+    J.run_enrich_unordered(spark, f"{work}/users", f"{work}/recharges", f"{work}/sink", f"{work}/ck")
+    got = sorted(J.read_enriched(spark, f"{work}/sink").collect())
+    changes = log(spark, users + facts)
+    latest = E.enrich_latest(P.fact_key_filter(P.parse_fact(only_table(changes, RECHARGE_INFO))),
+                             P.parse_dim(only_table(changes, USER_INFO)))
+    assert got == sorted(latest.collect())
+    assert len(got) == 5
