@@ -58,7 +58,7 @@ def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), d
 def apply_delete_marker(dims: DataFrame, marker: str | None = DELETE_MARKER) -> DataFrame:
     """Treat a change whose username is exactly ``marker`` as a delete.
 
-    This reproduces how the original enrichment job signalled deletes; pass
+    Some producers signal deletes this way, so it is on by default; pass
     ``None`` to rely on ``is_deleted`` alone.
     """
     if marker is None:

@@ -31,8 +31,8 @@ def last_write_wins(changes: DataFrame, keys: Sequence[str], fields: Sequence[st
 def dim_state(dims: DataFrame, delete_marker: str | None = DELETE_MARKER) -> DataFrame:
     """Current user row per key text from parsed user changes.
 
-    A change deletes when it is a delete or, to match the original job,
-    when its username is exactly ``delete_marker``.  Deleting an absent key
+    A change deletes when it is a delete or, following the legacy delete
+    convention, when its username is exactly ``delete_marker``.  Deleting an absent key
     does nothing and a deleted key can return.
     """
     marked = apply_delete_marker(dims, delete_marker)

@@ -81,7 +81,7 @@ T_PROVIDER = SourceTable("supply_hub", "t_provider", "id", ("id", "name", "descr
 
 SOURCE_TABLES = (USER_INFO, RECHARGE_INFO, T_PROVIDER)
 
-# Username that the original enrichment job used to mark a deleted user.
+# Username that a legacy convention writes in place of a deleted user row.
 DELETE_MARKER = "__DELETED__"
 
 # Dimension columns carried by user changes and user state, in output order.
