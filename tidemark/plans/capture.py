@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from tidemark.functions.coerce import field, is_object
 from tidemark.functions.envelope import decode, usable
@@ -82,25 +83,36 @@ def landed_changes(binlog: DataFrame) -> DataFrame:
         "op", F.col("reason").alias("reject_reason"), "value").dropDuplicates(["seq"])
 
 
+def _landed_positions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Positions already in a landed table, or None when nothing has been landed there yet."""
+    try:
+        return spark.read.schema(LANDED).parquet(table_dir).select("seq")
+    except AnalysisException:
+        return None
+
+
 def land(landed: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Write landed changes partitioned by source and commit date; rejects also go to quarantine.
+    """Append landed changes, partitioned by source and commit date; rejects also go to quarantine.
 
-    Partitions are overwritten dynamically, so re-landing the same input
-    rewrites the same partitions and adds nothing.
+    Only positions not yet in the table are appended (an anti-join on
+    ``seq``), so re-landing the same input adds nothing and nothing already
+    written is touched.
     """
+    spark = landed.sparkSession
+    existing = _landed_positions(spark, table_dir)
+    new = landed if existing is None else landed.join(existing, "seq", "left_anti")
     parts = ["source_db", "source_table", "commit_date"]
-    landed.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*parts).parquet(table_dir)
-    landed.where(F.col("reject_reason").isNotNull()) \
+    new.repartition(*parts).write.mode("append").partitionBy(*parts).parquet(table_dir)
+    new.where(F.col("reject_reason").isNotNull()) \
         .select("seq", "source_db", "source_table", "reject_reason", "value", "commit_date") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("commit_date").parquet(quarantine_dir)
+        .write.mode("append").partitionBy("commit_date").parquet(quarantine_dir)
 
 
 def change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change log into a partitioned, de-duplicated table and read it back."""
     out = run_dir(spark, "landing")
-    land(landed_changes(I.all_changes(Tables(spark, data_dir))), f"{out}/changes", f"{out}/quarantine")
+    landed = landed_changes(I.all_changes(Tables(spark, data_dir)))
+    land(landed, f"{out}/changes", f"{out}/quarantine")
     return spark.read.schema(LANDED).parquet(f"{out}/changes").select(*LANDED_COLUMNS)
 
 

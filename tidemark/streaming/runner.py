@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,15 @@ def read_topic_changes(spark: SparkSession, servers: str, topics: str, starting:
 
 
 def to_batch_folders(path: str, prepare_batch: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``, replacing any earlier copy."""
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>/attempt=<unique>``.
+
+    A micro-batch replayed after a failure or restart writes a second copy
+    beside the first instead of replacing it (at-least-once, append-only);
+    readers keep one copy per record.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare_batch(batch) if prepare_batch else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        out.write.parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -64,8 +70,8 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Everything a folder sink holds, with the micro-batch id as ``batch``."""
-    return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+    """Everything a folder sink holds, with the micro-batch id as ``batch`` (every attempt's copy)."""
+    return spark.read.option("basePath", path).parquet(f"{path}/batch=*/attempt=*").drop("attempt")
 
 
 def first_copies(records: DataFrame, key: str = "seq") -> DataFrame:
