@@ -1,4 +1,4 @@
-"""Building small change logs for tests."""
+"""Building small change logs for tests; every record passed in is made up by the test itself."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ def _by_seq(df, *cols):
 
 
 def test_reject_reasons(spark):
+    # Made-up records for the test, several deliberately corrupted (truncated, invalid, not objects).
     values = [None, "", "  \n", "null", "{bad", '{"before":null,"after":{"id":1}', "[1]", "42", '"text"',
               '{"a":1,"a":2}', '{\n  "after": {"id": 1}\n}']
     got = _by_seq(decode(log(spark, [(i, "recharge_info", v) for i, v in enumerate(values)])), "reason")

@@ -20,7 +20,7 @@ def _fact(uid):
     return {"after": {"id": uid * 100, "user_id": uid, "price": 10}, "op": "c"}
 
 
-# One user's history: facts at odd positions, user changes in between.
+# One user's history, made up for the test: facts at odd positions, user changes in between.
 HISTORY = [
     (1, "recharge_info", _fact(7)),
     (2, "user_info", {"after": {"user_id": 7, "username": "A", "phone_num": "555"}, "op": "c"}),
