@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.cache import built_once
 from tidemark.functions.coerce import field, is_object, present, variant_type
 from tidemark.session import prepare
 
@@ -41,38 +42,51 @@ def op_code(doc: Column) -> Column:
         F.try_variant_get(op, "$", "string"))
 
 
-def decode(changes: DataFrame) -> DataFrame:
-    """Add the parsed record and its derived columns to each change.
+@built_once
+def _parse_column():
+    return F.explode(F.array(F.try_parse_json("value"))).alias(ROOT)
 
-    Added columns: ``reason`` and ``rejected`` (see :data:`REJECT_REASONS`),
-    ``op``, ``is_delete`` (op exactly ``d``), ``image_source`` (``after``,
-    ``before`` or ``record``), and the variants ``_doc`` (the record, null
-    when rejected) and ``_image`` (the row image).
-    """
-    prepare(changes.sparkSession)
-    parsed = changes.select("*", F.explode(F.array(F.try_parse_json("value"))).alias(ROOT))
+
+@built_once
+def _classify_columns(columns: tuple[str, ...]):
     root = F.col(ROOT)
-    classified = parsed.select(
-        *[c for c in changes.columns],
-        reject_reason(F.col("value"), root).alias("reason"),
-        root,
-    ).select(
-        *changes.columns, "reason",
-        F.col("reason").isNotNull().alias("rejected"),
-        F.when(F.col("reason").isNull(), root).alias(DOC),
-    )
+    return [*columns, reject_reason(F.col("value"), root).alias("reason"), root]
+
+
+@built_once
+def _doc_columns(columns: tuple[str, ...]):
+    return [*columns, "reason", F.col("reason").isNotNull().alias("rejected"),
+            F.when(F.col("reason").isNull(), F.col(ROOT)).alias(DOC)]
+
+
+@built_once
+def _derived_columns(columns: tuple[str, ...]):
     doc = F.col(DOC)
     after, before = field(doc, "after"), field(doc, "before")
-    return fence(classified.select(
-        *changes.columns, "reason", "rejected",
-        op_code(doc).alias("op"),
-        (op_code(doc) == "d").alias("is_delete"),
+    op = op_code(doc)
+    return [
+        *columns, "reason", "rejected", op.alias("op"), (op == "d").alias("is_delete"),
         F.when(doc.isNull(), F.lit(None).cast("string"))
          .when(present(after), "after").when(present(before), "before").otherwise("record")
          .alias("image_source"),
         doc,
         F.when(present(after), after).when(present(before), before).otherwise(doc).alias(IMAGE),
-    ))
+    ]
+
+
+def decode(changes: DataFrame) -> DataFrame:
+    """Add the parsed record and its derived columns to each change.
+
+    Added columns: ``reason`` and ``rejected`` (see :data:`REJECT_REASONS`),
+    ``op``, ``is_delete`` (op exactly ``d``), ``image_source`` (``after``,
+    ``before`` or ``record``), and the variants ``_doc`` (the record, null
+    when rejected) and ``_image`` (the row image).
+    """
+    prepare(changes.sparkSession)
+    columns = tuple(changes.columns)
+    parsed = changes.select("*", _parse_column())
+    classified = parsed.select(*_classify_columns(columns)).select(*_doc_columns(columns))
+    return fence(classified.select(*_derived_columns(columns)))
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -83,7 +97,12 @@ def fence(df: DataFrame) -> DataFrame:
     read out of a JSON image) would re-evaluate the whole derivation.  Passing
     the row through a one-row generator keeps it computed once.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    return df.select(_fence_column(tuple(df.columns)))
+
+
+@built_once
+def _fence_column(columns: tuple[str, ...]):
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -94,12 +113,21 @@ def usable(decoded: DataFrame) -> DataFrame:
 def with_fields(decoded: DataFrame, names: Iterable[str], typed: Iterable[str] = (),
                 source: str = IMAGE) -> DataFrame:
     """Add ``_v_<name>`` (variant value) for fields of ``source``, and ``_t_<name>`` (type name) for ``typed``."""
-    values = [field(F.col(source), n).alias(f"_v_{n}") for n in names]
-    staged = decoded.select("*", *values)
-    typed = list(typed)
+    staged = decoded.select("*", *_field_columns(tuple(names), source))
+    typed = tuple(typed)
     if not typed:
         return staged
-    return staged.select("*", *[variant_type(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in typed])
+    return staged.select("*", *_type_columns(typed))
+
+
+@built_once
+def _field_columns(names: tuple[str, ...], source: str):
+    return [field(F.col(source), n).alias(f"_v_{n}") for n in names]
+
+
+@built_once
+def _type_columns(names: tuple[str, ...]):
+    return [variant_type(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names]
 
 
 def v(name: str) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.cache import built_once
 from tidemark.operators.parse import apply_delete_marker
 from tidemark.operators.skew import (
     DEFAULT_POLICY, HotKey, SkewPolicy, assign_pieces, find_hot_keys, hot_table, piece_grid,
@@ -29,21 +30,29 @@ _FACT_FIELDS = ("op", "user_id", "price", "action_time", "pay_method", "remark")
 _MIN_SEQ = -(2 ** 63)
 
 
-def _user_struct(live):
-    return F.struct(live.alias("live"), F.col("seq").alias("version_seq"), *[F.col(c) for c in _USER_FIELDS])
+# Types of the user and fact payloads carried through the merged stream.
+_USER_TYPE = ("struct<live:boolean,version_seq:bigint,user_id:bigint,username:string,phone_num:string,"
+              "login_time:timestamp,status:int>")
+_FACT_TYPE = "struct<op:string,user_id:bigint,price:int,action_time:timestamp,pay_method:int,remark:string>"
+
+
+@built_once
+def _dim_event_columns():
+    user = F.struct((~F.col("is_deleted")).alias("live"), F.col("seq").alias("version_seq"),
+                    *[F.col(c) for c in _USER_FIELDS]).cast(_USER_TYPE)
+    return ["key_text", "seq", F.lit(0).alias("_side"), F.lit(None).cast("bigint").alias("id"),
+            user.alias("_user"), F.lit(None).cast(_FACT_TYPE).alias("_fact")]
+
+
+@built_once
+def _fact_event_columns():
+    return [F.col("user_id").cast("string").alias("key_text"), "seq", F.lit(1).alias("_side"), "id",
+            F.lit(None).cast(_USER_TYPE).alias("_user"), F.struct(*_FACT_FIELDS).cast(_FACT_TYPE).alias("_fact")]
 
 
 def _events(facts: DataFrame, dims: DataFrame) -> DataFrame:
     """Dimension changes (side 0) and facts (side 1) as one stream keyed by user key text."""
-    user_type = dims.select(_user_struct(~F.col("is_deleted"))).schema[0].dataType
-    fact_type = facts.select(F.struct(*_FACT_FIELDS)).schema[0].dataType
-    dim_ev = dims.select(
-        "key_text", "seq", F.lit(0).alias("_side"), F.lit(None).cast("bigint").alias("id"),
-        _user_struct(~F.col("is_deleted")).alias("_user"), F.lit(None).cast(fact_type).alias("_fact"))
-    fact_ev = facts.select(
-        F.col("user_id").cast("string").alias("key_text"), "seq", F.lit(1).alias("_side"), "id",
-        F.lit(None).cast(user_type).alias("_user"), F.struct(*_FACT_FIELDS).alias("_fact"))
-    return dim_ev.unionByName(fact_ev)
+    return dims.select(*_dim_event_columns()).unionByName(facts.select(*_fact_event_columns()))
 
 
 def _carry_in(dim_ev: DataFrame, hot: DataFrame) -> DataFrame:
@@ -53,10 +62,9 @@ def _carry_in(dim_ev: DataFrame, hot: DataFrame) -> DataFrame:
     grid = piece_grid(hot, "key_text").join(last_in_piece, ["key_text", "_piece"], "left")
     before = Window.partitionBy("key_text").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = grid.select("key_text", "_piece", F.last("_last", ignorenulls=True).over(before).alias("_user"))
-    fact_type = dim_ev.schema["_fact"].dataType
     return carried.where(F.col("_user").isNotNull()).select(
         "key_text", F.lit(_MIN_SEQ).alias("seq"), F.lit(-1).alias("_side"),
-        F.lit(None).cast("bigint").alias("id"), "_user", F.lit(None).cast(fact_type).alias("_fact"),
+        F.lit(None).cast("bigint").alias("id"), "_user", F.lit(None).cast(_FACT_TYPE).alias("_fact"),
         "_piece", F.lit(True).alias("_hot"))
 
 
@@ -92,21 +100,29 @@ def enrich_asof(facts: DataFrame, dims: DataFrame, delete_marker: str | None = D
     else:
         events = events.withColumn("_piece", F.lit(0))
 
+    walked = events.repartition("key_text", "_piece").select(*_walk_columns())
+    facts_seen = walked.where((F.col("_side") == 1) & ~F.coalesce(F.col("_repeat"), F.lit(False)))
+    return facts_seen.select(*_enriched_columns(with_version))
+
+
+@built_once
+def _walk_columns():
     order = Window.partitionBy("key_text", "_piece").orderBy("seq", "_side", "id")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.last("_user", ignorenulls=True).over(running)
     repeat = ((F.lag("seq").over(order) == F.col("seq")) & (F.lag("_side").over(order) == F.col("_side"))
               & F.lag("id").over(order).eqNullSafe(F.col("id")))
-    walked = events.repartition("key_text", "_piece").select(
-        "seq", "id", "_side", "_fact", state.alias("_state"), repeat.alias("_repeat"))
-    facts_seen = walked.where((F.col("_side") == 1) & ~F.coalesce(F.col("_repeat"), F.lit(False)))
+    return ["seq", "id", "_side", "_fact", state.alias("_state"), repeat.alias("_repeat")]
+
+
+@built_once
+def _enriched_columns(with_version: bool):
     hit = F.coalesce(F.col("_state.live"), F.lit(False))
     version = [F.when(hit, F.col("_state.version_seq")).alias("user_version_seq")] if with_version else []
-    return facts_seen.select(
-        "seq", "id", "_fact.op", "_fact.user_id", "_fact.price", "_fact.action_time", "_fact.pay_method",
-        "_fact.remark", hit.alias("dim_hit"),
-        *[F.when(hit, F.col(f"_state.{c}")).alias(c) for c in ("username", "phone_num", "login_time", "status")],
-        *version)
+    return ["seq", "id", "_fact.op", "_fact.user_id", "_fact.price", "_fact.action_time", "_fact.pay_method",
+            "_fact.remark", hit.alias("dim_hit"),
+            *[F.when(hit, F.col(f"_state.{c}")).alias(c) for c in ("username", "phone_num", "login_time", "status")],
+            *version]
 
 
 def enrich_latest(facts: DataFrame, dims: DataFrame, delete_marker: str | None = DELETE_MARKER) -> DataFrame:

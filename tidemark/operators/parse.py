@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.cache import built_once
 from tidemark.functions.coerce import (
     lenient_int, lenient_long, lenient_text, lenient_timestamp, strict_key_text,
 )
@@ -23,11 +24,15 @@ def dim_keys(changes: DataFrame, decoded: bool = False) -> DataFrame:
     key are dropped.
     """
     fields = with_fields(usable(changes if decoded else decode(changes)), ["user_id"], typed=["user_id"])
-    key_text = strict_key_text(v("user_id"), t("user_id"))
-    keyed = fence(fields.select("*", key_text.alias("key_text"))).where(F.col("key_text").isNotNull())
+    keyed = fence(fields.select("*", _key_text_column())).where(F.col("key_text").isNotNull())
     return keyed.withColumn("user_id", F.col("key_text").cast("bigint"))
 
 
+@built_once
+def _key_text_column():
+    return strict_key_text(v("user_id"), t("user_id")).alias("key_text")
+
+
 def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:
     """User changes as typed rows: key, delete flag and the five user fields.
 
@@ -40,19 +45,23 @@ def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), d
     """
     keyed = with_fields(dim_keys(changes, decoded), ["username", "phone_num", "login_time", "status"],
                         typed=["login_time"])
+    return keyed.select(*_dim_columns(zone), *keep)
+
+
+@built_once
+def _dim_columns(zone: str):
     deleted = F.col("is_delete")
 
     def unless_deleted(col):
         return F.when(~deleted, col)
 
-    return keyed.select(
+    return [
         "seq", "key_text", "user_id", deleted.alias("is_deleted"),
         unless_deleted(lenient_text(v("username"))).alias("username"),
         unless_deleted(lenient_text(v("phone_num"))).alias("phone_num"),
         unless_deleted(lenient_timestamp(v("login_time"), t("login_time"), zone)).alias("login_time"),
         unless_deleted(lenient_int(v("status"), default=0)).alias("status"),
-        *keep,
-    )
+    ]
 
 
 def apply_delete_marker(dims: DataFrame, marker: str | None = DELETE_MARKER) -> DataFrame:
@@ -74,7 +83,12 @@ def parse_fact(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (),
     """
     fields = with_fields(usable(changes if decoded else decode(changes)),
                          ["id", "user_id", "price", "action_time", "pay_method", "remark"], typed=["action_time"])
-    return fence(fields.select(
+    return fence(fields.select(*_fact_columns(zone), *keep))
+
+
+@built_once
+def _fact_columns(zone: str):
+    return [
         "seq", "op",
         lenient_long(v("id")).alias("id"),
         lenient_long(v("user_id")).alias("user_id"),
@@ -82,8 +96,7 @@ def parse_fact(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (),
         lenient_timestamp(v("action_time"), t("action_time"), zone).alias("action_time"),
         lenient_int(v("pay_method")).alias("pay_method"),
         lenient_text(v("remark")).alias("remark"),
-        *keep,
-    ))
+    ]
 
 
 def fact_key_filter(facts: DataFrame) -> DataFrame:
@@ -100,19 +113,24 @@ def changelog_table(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     text lengths are not enforced and the key is not unique.
     """
     decoded = usable(decode(changes))
+    rows = fence(decoded.select("*", _provider_row_column())).where(F.col("_row").isNotNull())
+    typed = with_fields(rows, ["id", "name", "description"], typed=["id"], source="_row")
+    return typed.select(*_provider_columns(), *keep)
+
+
+@built_once
+def _provider_row_column():
     doc = F.col("_doc")
     after = F.try_variant_get(doc, "$.after", "variant")
     before = F.try_variant_get(doc, "$.before", "variant")
     after_obj = F.try_variant_get(after, "$", "struct<>").isNotNull()
     before_obj = F.try_variant_get(before, "$", "struct<>").isNotNull()
-    rows = fence(decoded.select("*", F.when(after_obj, after).when(before_obj, before).alias("_row"))) \
-        .where(F.col("_row").isNotNull())
-    typed = with_fields(rows, ["id", "name", "description"], typed=["id"], source="_row")
+    return F.when(after_obj, after).when(before_obj, before).alias("_row")
+
+
+@built_once
+def _provider_columns():
     raw_id = F.try_variant_get(v("id"), "$", "bigint")
     id32 = F.when((t("id") == "BIGINT") & raw_id.between(-(2 ** 31), 2 ** 31 - 1), raw_id.cast("int"))
-    return typed.select(
-        "seq", "op", id32.alias("id"),
-        lenient_text(v("name")).alias("name"),
-        lenient_text(v("description")).alias("description"),
-        *keep,
-    )
+    return ["seq", "op", id32.alias("id"), lenient_text(v("name")).alias("name"),
+            lenient_text(v("description")).alias("description")]
