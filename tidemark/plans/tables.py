@@ -84,6 +84,18 @@ def user_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.versions(dims, "key_text", USER_FIELDS, "is_deleted", hot=I.hot_users(tb))
 
 
+def recharge_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recharge version from the retained log, with the positions where it began and ended.
+
+    Every change of an id that is not a delete (op exactly ``d``) starts a
+    version; it ends at the id's next change.  Open versions are the live
+    recharges the log alone knows about.
+    """
+    facts = I.P.parse_fact(I.recharge_changes(Tables(spark, data_dir))).where(F.col("id").isNotNull()) \
+        .withColumn("_deleted", F.col("op") == "d")
+    return V.versions(facts, "id", FACT_FIELDS, "_deleted")
+
+
 def snapshot_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does replaying the log up to the user snapshot's position give the snapshot's rows?"""
     tb = Tables(spark, data_dir)
@@ -236,3 +248,10 @@ SELECT key_text, seq, 'snapshot' AS origin FROM snapshot_users WHERE username =
 UNION
 SELECT key_text, seq, 'log' FROM dims WHERE NOT is_deleted AND username = '__DELETED__'
 """)
+
+RECHARGE_HISTORY_VERSIONS_SQL = I.change_views_sql("""
+SELECT id, user_id, price, action_time, pay_method, remark, seq AS valid_from_seq, next_seq AS valid_to_seq,
+       next_seq IS NULL AS is_current
+FROM (SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS next_seq FROM facts_all WHERE id IS NOT NULL)
+WHERE op <> 'd'
+""")
