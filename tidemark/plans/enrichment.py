@@ -209,7 +209,7 @@ ENRICHED_RECORDS_READBACK_SQL = I.change_views_sql(
     "FROM enriched_asof")
 
 ENRICHMENT_MISS_REPORT_SQL = I.change_views_sql("""
-SELECT reason, count(*) AS facts, count(DISTINCT user_id) AS users, sum(price) AS price_sum
+SELECT reason, count(*) AS facts, count(DISTINCT user_id) AS users, CAST(sum(price) AS BIGINT) AS price_sum
 FROM (
   SELECT e.user_id, e.price,
     CASE WHEN s.first_seq IS NULL THEN 'never_seen' WHEN s.first_seq > e.seq THEN 'arrives_later'
@@ -264,7 +264,8 @@ backfill_facts AS (
 
 ENRICHMENT_HIT_RATE_DAILY_SQL = I.change_views_sql("""
 SELECT CAST(f.committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date, count(*) AS facts,
-       sum(CASE WHEN e.dim_hit THEN 1 ELSE 0 END) AS hits, sum(CASE WHEN e.dim_hit THEN 0 ELSE 1 END) AS misses,
+       CAST(sum(CASE WHEN e.dim_hit THEN 1 ELSE 0 END) AS BIGINT) AS hits,
+       CAST(sum(CASE WHEN e.dim_hit THEN 0 ELSE 1 END) AS BIGINT) AS misses,
        sum(CASE WHEN e.dim_hit THEN 1 ELSE 0 END) / count(*) AS hit_rate
 FROM enriched_asof e JOIN facts f USING (seq)
 GROUP BY ALL
