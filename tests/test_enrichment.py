@@ -152,3 +152,22 @@ def test_upsert_records_and_compaction(spark):
                              ["id", "name", "description"], F.lit(False))
     twice = R.upsert_compact(again, "id bigint, name string, description string")
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_detected_hot_key_split_matches_whole_key(spark):
+    from tidemark.operators.skew import SkewPolicy
+
+    # Made-up log: user 1 takes most rows (a service account), users 2-6 a few each.
+    changes, seq = [], 0
+    for i in range(150):
+        uid = 1 if i % 5 else 2 + (i // 5) % 5
+        seq += 1
+        changes.append((seq, "user_info", {"after": {"user_id": uid, "username": f"n{i}"}} if i % 11
+                        else {"before": {"user_id": uid}, "op": "d"}))
+        seq += 1
+        changes.append((seq, "recharge_info", _fact(uid)))
+    facts, dims = _parts(spark, changes)
+    policy = SkewPolicy(sample_fraction=0.5, min_rows=60, rows_per_piece=40, max_pieces=8, max_hot_keys=3)
+    hot = E.hot_user_keys(facts.sample(0.5, seed=3), dims.sample(0.5, seed=3), policy)
+    assert [h.key for h in hot] == ["1"] and 2 <= hot[0].pieces <= 8
+    assert _names(E.enrich_asof(facts, dims, hot=hot)) == _names(E.enrich_asof(facts, dims))
