@@ -35,3 +35,25 @@ def test_versions_split_matches_whole(spark):
     assert sorted(whole.collect()) == sorted(split.collect())
     open_rows = whole.where("is_current").collect()
     assert {r.key for r in open_rows} == {"k"}
+
+
+def test_spread_only_reshuffles_small_inputs(spark):
+    from tidemark.sources.select import SPREAD_MAX_SPLITS, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).repartition(1)
+    assert spread(few).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(max(cores, SPREAD_MAX_SPLITS + 1))
+    assert spread(many) is many
+
+
+def test_snapshot_positions_ignore_copies(spark):
+    import datetime as dt
+
+    from tidemark.schemas import SNAPSHOT_POINTS
+    from tidemark.sources.snapshot import snapshot_positions
+
+    taken = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    points = spark.createDataFrame([("user_info", "game_billing", 10, taken), ("user_info", "game_billing", 10, taken),
+                                    ("t_provider", "supply_hub", 7, taken)], SNAPSHOT_POINTS)
+    assert snapshot_positions(points) == {("game_billing", "user_info"): 10, ("supply_hub", "t_provider"): 7}
