@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
 
-CELL_ROWS = 20_000
+CELL_ROWS = 4_096
 
 
 def _fraction(*columns) -> Column:
@@ -25,7 +25,7 @@ def _fraction(*columns) -> Column:
 
 def _places(rows: DataFrame, group: list[str], by: str, size: str, cell_rows: int) -> DataFrame:
     """Add ``place``: how many rows of the same group come before in the order of ``by`` (0 to 1), doc_id and text_crc32."""
-    cells = rows.withColumn("cell", F.floor(F.col(by) * F.ceil(F.col(size) / cell_rows)))
+    cells = rows.withColumn("cell", F.floor(F.col(by) * F.ceil(F.col(size) / cell_rows))).repartition(*group, "cell")
     counts = cells.groupBy(*group, "cell").agg(F.count("*").alias("held"))
     before = Window.partitionBy(*group).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*group, "cell", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
