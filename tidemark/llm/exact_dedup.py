@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 #: Copies of one text that are sorted together.
 PIECE_ROWS = 10_000
+#: Leading characters that splitters are made of: a sample of whole texts would be too much for the driver.
+SPLITTER_CHARACTERS = 64
+#: Rows of (hash, count) that are small enough to send to every task; more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def normalised(text: str):
@@ -29,16 +35,20 @@ def exact_dedup(docs: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     Of rows that repeat the smallest doc_id of a group only one is kept; rows without a doc_id come
     after all others of their group, and one is kept only where the group has nothing else.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), normalised("text").alias("content"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = (docs.select(F.col("doc_id").cast("long"), normalised("text").alias("content"))
+             .select("doc_id", "content", F.xxhash64("content").alias("mark")))
     # Texts whose copies exceed a piece: at most one for each ``piece_rows`` rows of the corpus.
-    heavy = (texts.groupBy(F.xxhash64("content").alias("mark")).count().where(F.col("count") > piece_rows)
-             .select("mark", F.ceil(F.col("count") / piece_rows).alias("pieces")))
-    dealt = (texts.withColumn("mark", F.xxhash64("content")).join(heavy, "mark", "left")
-             .select("doc_id", "content", F.when(F.col("pieces").isNull(), -1)
-                     .otherwise(F.pmod(F.xxhash64("doc_id"), "pieces")).alias("piece")))
-    equal = Window.partitionBy("content", "piece")
+    heavy = (texts.groupBy("mark").count().where(F.col("count") > piece_rows)
+             .select("mark", F.ceil(F.col("count") / piece_rows).alias("pieces")).checkpoint())
+    if heavy.count() <= BROADCAST_ROWS:
+        heavy = F.broadcast(heavy)
+    dealt = (texts.join(heavy, "mark", "left")
+             .select("doc_id", "content", "mark", F.substring("content", 1, SPLITTER_CHARACTERS).alias("opening"),
+                     F.when(F.col("pieces").isNull(), -1).otherwise(F.pmod(F.xxhash64("doc_id"), "pieces")).alias("piece")))
+    equal = Window.partitionBy("opening", "mark", "piece", "content")
     in_order = equal.orderBy(F.col("doc_id").asc_nulls_last())
-    sorted_texts = (dealt.repartitionByRange("content", "piece")
+    sorted_texts = (dealt.repartitionByRange("opening", "mark", "piece")
                     .select("doc_id", "piece", "content", F.row_number().over(in_order).alias("place"),
                             F.first("doc_id").over(in_order).alias("first_id"), F.count("*").over(equal).alias("copies")))
     hashed = sorted_texts.withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256))
