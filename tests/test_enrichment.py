@@ -167,7 +167,7 @@ def test_detected_hot_key_split_matches_whole_key(spark):
         seq += 1
         changes.append((seq, "recharge_info", _fact(uid)))
     facts, dims = _parts(spark, changes)
-    policy = SkewPolicy(sample_fraction=0.5, min_rows=60, rows_per_piece=40, max_pieces=8, max_hot_keys=3)
+    policy = SkewPolicy(sample_fraction=0.5, min_rows=60, rows_per_piece=40)
     hot = E.hot_user_keys(facts.sample(0.5, seed=3), dims.sample(0.5, seed=3), policy)
     assert [h.key for h in hot] == ["1"] and 2 <= hot[0].pieces <= 8
     assert _names(E.enrich_asof(facts, dims, hot=hot)) == _names(E.enrich_asof(facts, dims))

@@ -20,11 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Epoch milliseconds beyond year 9999 are treated as junk rather than overflowing.
-_MAX_EPOCH_MS = 253402300799999
+_DATETIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+# The most epoch milliseconds that a timestamp in microseconds can hold.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
+# A fraction beyond the digits that the decimal cast keeps would round instead of being cut.
+_LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+\z"
 
 
 def field(record: Column, name: str) -> Column:
@@ -66,7 +68,8 @@ def _text_to_long(text: Column) -> Column:
     One cast through a wide decimal accepts signs, fractions and exponents
     and yields null for junk or values beyond 64 bits.
     """
-    return java_trim(text).try_cast("decimal(38,10)").try_cast("bigint")
+    cut = F.regexp_replace(java_trim(text), _LONG_FRACTION, "$1")
+    return cut.try_cast("decimal(38,10)").try_cast("bigint")
 
 
 def wrap_int32(value: Column) -> Column:
@@ -131,5 +134,5 @@ def epoch_millis(ts: Column) -> Column:
 
 def ntz_as_utc(ts: Column) -> Column:
     """A zone-less wall-clock timestamp read as UTC, as an instant (independent of the session zone)."""
-    return F.timestamp_micros(
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts))
+    return F.make_timestamp(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts),
+                            F.extract(F.lit("SECOND"), ts), F.lit("UTC"))

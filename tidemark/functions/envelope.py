@@ -44,7 +44,19 @@ def op_code(doc: Column) -> Column:
 
 @built_once
 def _parse_column():
-    return F.explode(F.array(F.try_parse_json("value"))).alias(ROOT)
+    """The value parsed as the first of two array elements, the second being its hash.
+
+    The parser stops at the end of the first complete JSON value; text after it then breaks the array or
+    takes the hash's place, so such a record isn't read as if it ended there.
+    """
+    sealed = F.concat(F.lit("["), F.col("value"), F.lit(","), F.xxhash64("value").cast("string"), F.lit("]"))
+    return F.explode(F.array(F.try_parse_json(sealed))).alias(ROOT)
+
+
+@built_once
+def _unsealed_column():
+    whole = F.try_variant_get(F.col(ROOT), "$[1]", "bigint") == F.xxhash64("value")
+    return F.when(whole, F.try_variant_get(F.col(ROOT), "$[0]", "variant")).alias(ROOT)
 
 
 @built_once
@@ -84,7 +96,7 @@ def decode(changes: DataFrame) -> DataFrame:
     """
     prepare(changes.sparkSession)
     columns = tuple(changes.columns)
-    parsed = changes.select("*", _parse_column())
+    parsed = changes.select("*", _parse_column()).select(*columns, _unsealed_column())
     classified = parsed.select(*_classify_columns(columns)).select(*_doc_columns(columns))
     return fence(classified.select(*_derived_columns(columns)))
 

@@ -131,14 +131,14 @@ def enrich_latest(facts: DataFrame, dims: DataFrame, delete_marker: str | None =
     A plain left join on the key text: the planner broadcasts the user table
     only when its measured size allows, and adaptive execution splits a hot
     key's partition of facts.  Repeated deliveries of a fact are removed
-    after the join on ``(key, seq)``, which the join's key partitioning
-    already satisfies.  Output columns: :data:`ENRICHED_COLUMNS`.
+    by ``seq`` before the join: after it they would bind the join's partitions
+    together and keep a hot key whole.  Output columns: :data:`ENRICHED_COLUMNS`.
     """
     state = dim_state(dims, delete_marker).select(
         F.col("key_text").alias("_key"), "username", "phone_num", "login_time", "status",
         F.lit(True).alias("_hit"))
-    keyed = facts.withColumn("_key", F.col("user_id").cast("string"))
-    joined = keyed.join(state, "_key", "left").dropDuplicates(["_key", "seq"])
+    keyed = facts.dropDuplicates(["seq"]).withColumn("_key", F.col("user_id").cast("string"))
+    joined = keyed.join(state, "_key", "left")
     return joined.select(
         "seq", "id", "op", "user_id", "price", "action_time", "pay_method", "remark",
         F.coalesce("_hit", F.lit(False)).alias("dim_hit"), "username", "phone_num", "login_time", "status")

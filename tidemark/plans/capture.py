@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tidemark.functions.coerce import field, is_object
-from tidemark.functions.envelope import decode, usable
+from tidemark.functions.coerce import field, is_array, is_object
+from tidemark.functions.envelope import IMAGE, decode, usable
 from tidemark.functions.time import utc_date
 from tidemark.plans import inputs as I
 from tidemark.schemas import RECHARGE_INFO, SOURCE_TABLES, T_PROVIDER, USER_INFO
@@ -49,8 +49,10 @@ def row_image(spark: SparkSession, data_dir: str) -> DataFrame:
     spelling), re-serialised compactly.
     """
     source = F.col("image_source")
-    text = (F.when(source == "after", F.get_json_object("value", "$.after"))
-            .when(source == "before", F.get_json_object("value", "$.before"))
+    sides = F.from_json("value", "after string, before string")  # of a repeated field, the last one
+    image = F.col(IMAGE)
+    text = (F.when((source != "record") & ~is_object(image) & ~is_array(image), F.to_json(image))
+            .when(source == "after", sides["after"]).when(source == "before", sides["before"])
             .otherwise(F.get_json_object("value", "$")))
     return usable(_decoded(spark, data_dir)).select("seq", "source_table", "image_source", text.alias("image")) \
         .dropDuplicates(["seq"])
@@ -87,25 +89,29 @@ def _landed_positions(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Positions already in a landed table, or None when nothing has been landed there yet."""
     try:
         return spark.read.schema(LANDED).parquet(table_dir).select("seq")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def land(landed: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Append landed changes, partitioned by source and commit date; rejects also go to quarantine.
 
-    Only positions not yet in the table are appended (an anti-join on
-    ``seq``), so re-landing the same input adds nothing and nothing already
-    written is touched.
+    Only positions not yet in each folder are appended (an anti-join on
+    ``seq``), so re-landing the same input adds nothing, a run that failed
+    between the two writes is completed, and nothing already written is touched.
     """
-    spark = landed.sparkSession
-    existing = _landed_positions(spark, table_dir)
-    new = landed if existing is None else landed.join(existing, "seq", "left_anti")
+    def not_yet_in(folder: str, rows: DataFrame) -> DataFrame:
+        existing = _landed_positions(landed.sparkSession, folder)
+        return rows if existing is None else rows.join(existing, "seq", "left_anti")
+
     parts = ["source_db", "source_table", "commit_date"]
-    new.repartition(*parts).write.mode("append").partitionBy(*parts).parquet(table_dir)
-    new.where(F.col("reject_reason").isNotNull()) \
-        .select("seq", "source_db", "source_table", "reject_reason", "value", "commit_date") \
-        .write.mode("append").partitionBy("commit_date").parquet(quarantine_dir)
+    # Adaptive execution cuts a large day into several files instead of sending it to one task.
+    not_yet_in(table_dir, landed).hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(table_dir)
+    rejects = landed.where(F.col("reject_reason").isNotNull()) \
+        .select("seq", "source_db", "source_table", "reject_reason", "value", "commit_date")
+    not_yet_in(quarantine_dir, rejects).write.mode("append").partitionBy("commit_date").parquet(quarantine_dir)
 
 
 def change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:

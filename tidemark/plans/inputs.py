@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import parse as P
 from tidemark.operators.enrich import hot_user_keys
 from tidemark.operators.skew import DEFAULT_POLICY, HotKey, SkewPolicy
-from tidemark.schemas import RECHARGE_INFO, T_PROVIDER, USER_INFO
+from tidemark.schemas import RECHARGE_INFO, T_PROVIDER, USER_INFO, SourceTable
 from tidemark.sources.select import change_dedup, only_table, spread
 from tidemark.sources.snapshot import snapshot_positions, typed_snapshot_rows
 from tidemark.sources.tables import Tables
 
 
-def user_changes(tb: Tables) -> DataFrame:
-    return spread(only_table(tb.binlog, USER_INFO))
+def _changes(tb: Tables, table: SourceTable, where: Column | None) -> DataFrame:
+    """Changes of one table; ``where`` limits landed columns (position, commit time) before anything is decoded."""
+    log = only_table(tb.binlog, table)
+    return spread(log if where is None else log.where(where))
 
 
-def recharge_changes(tb: Tables) -> DataFrame:
-    return spread(only_table(tb.binlog, RECHARGE_INFO))
+def user_changes(tb: Tables, where: Column | None = None) -> DataFrame:
+    return _changes(tb, USER_INFO, where)
 
 
-def provider_changes(tb: Tables) -> DataFrame:
-    return spread(only_table(tb.binlog, T_PROVIDER))
+def recharge_changes(tb: Tables, where: Column | None = None) -> DataFrame:
+    return _changes(tb, RECHARGE_INFO, where)
+
+
+def provider_changes(tb: Tables, where: Column | None = None) -> DataFrame:
+    return _changes(tb, T_PROVIDER, where)
 
 
 def all_changes(tb: Tables) -> DataFrame:
@@ -31,9 +37,9 @@ def all_changes(tb: Tables) -> DataFrame:
     return spread(tb.binlog)
 
 
-def dims(tb: Tables, keep=()) -> DataFrame:
+def dims(tb: Tables, keep=(), where: Column | None = None) -> DataFrame:
     """Parsed user changes, repeated deliveries included (consumers reduce by ``seq``)."""
-    return P.parse_dim(user_changes(tb), keep=keep)
+    return P.parse_dim(user_changes(tb, where), keep=keep)
 
 
 def facts(tb: Tables, keep=()) -> DataFrame:
@@ -41,9 +47,9 @@ def facts(tb: Tables, keep=()) -> DataFrame:
     return P.fact_key_filter(P.parse_fact(recharge_changes(tb), keep=keep))
 
 
-def provider_rows(tb: Tables, keep=()) -> DataFrame:
+def provider_rows(tb: Tables, keep=(), where: Column | None = None) -> DataFrame:
     """The provider changelog table, one row per distinct change."""
-    return change_dedup(P.changelog_table(provider_changes(tb), keep=keep))
+    return change_dedup(P.changelog_table(provider_changes(tb, where), keep=keep))
 
 
 def snapshot_dims(tb: Tables, position: int) -> DataFrame:

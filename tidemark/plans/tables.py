@@ -33,7 +33,7 @@ def merged_users(tb: Tables) -> DataFrame:
     """
     position = I.positions(tb)[USER_INFO.table]
     base = I.snapshot_dims(tb, position)
-    log = apply_delete_marker(I.dims(tb).where(F.col("seq") > F.lit(position)))
+    log = apply_delete_marker(I.dims(tb, where=F.col("seq") > F.lit(position)))
     return S.last_write_wins(base.unionByName(log), ["key_text"], USER_FIELDS)
 
 
@@ -46,7 +46,7 @@ def merged_recharges(tb: Tables) -> DataFrame:
     """The recharge snapshot with later recharge changes merged by id; op ``d`` removes."""
     position = I.positions(tb)[RECHARGE_INFO.table]
     base = I.snapshot_facts(tb, position).withColumn("_deleted", F.lit(False))
-    log = I.P.parse_fact(I.recharge_changes(tb)).where((F.col("seq") > F.lit(position)) & F.col("id").isNotNull()) \
+    log = I.P.parse_fact(I.recharge_changes(tb, F.col("seq") > F.lit(position))).where(F.col("id").isNotNull()) \
         .withColumn("_deleted", F.col("op") == "d")
     return S.last_write_wins(base.unionByName(log), ["id"], FACT_FIELDS, deleted="_deleted")
 
@@ -61,7 +61,7 @@ def merged_providers(tb: Tables) -> DataFrame:
     position = I.positions(tb)["t_provider"]
     base = tb.provider_base.select(F.lit(position).cast("bigint").alias("seq"), "id", "name", "description",
                                    F.lit(False).alias("_deleted"))
-    log = I.provider_rows(tb).where((F.col("seq") > F.lit(position)) & F.col("id").isNotNull()).select(
+    log = I.provider_rows(tb, where=F.col("seq") > F.lit(position)).where(F.col("id").isNotNull()).select(
         "seq", F.col("id").cast("bigint").alias("id"), "name", "description", (F.col("op") == "d").alias("_deleted"))
     return S.last_write_wins(base.unionByName(log), ["id"], ["name", "description"], deleted="_deleted")
 
@@ -73,8 +73,7 @@ def provider_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_state_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF) -> DataFrame:
     """The user table as it stood at ``instant``, from changes committed before it."""
-    dims = I.dims(Tables(spark, data_dir), keep=("committed_at",))
-    return S.dim_state(dims.where(F.col("committed_at") < F.lit(instant)).drop("committed_at"))
+    return S.dim_state(I.dims(Tables(spark, data_dir), where=F.col("committed_at") < F.lit(instant)))
 
 
 def user_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def snapshot_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does replaying the log up to the user snapshot's position give the snapshot's rows?"""
     tb = Tables(spark, data_dir)
     position = I.positions(tb)[USER_INFO.table]
-    log = S.dim_state(I.dims(tb).where(F.col("seq") <= F.lit(position)))
+    log = S.dim_state(I.dims(tb, where=F.col("seq") <= F.lit(position)))
     snap = I.snapshot_dims(tb, position)
     return compare_users(snap, log, "outcome", only_left="snapshot_only", only_right="log_only",
                          both_same="match", both_differ="differs").select("key_text", "outcome")
