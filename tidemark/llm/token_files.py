@@ -18,21 +18,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import encoded, vocabulary_size
+from tidemark.llm.tokens import TEXTS_AT_ONCE, encoded, vocabulary_size
+from tidemark.session import run_dir
 
 #: Lengths of the four values that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of ranks below 2**32."""
-    ranks = ranks.astype("<u4")
-    length = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = length - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
-    return control.tobytes(), data.tobytes()
+def pack(ranks: np.ndarray, sizes: np.ndarray) -> list[tuple[bytes, bytes]]:
+    """(control bytes, data bytes) of each document; their ranks, below 2**32, follow each other in ``ranks``."""
+    ranks, first = ranks.astype("<u4"), np.cumsum(sizes) - sizes
+    length = 1 + (ranks > 0xFF).view(np.int8) + (ranks > 0xFFFF).view(np.int8) + (ranks > 0xFFFFFF).view(np.int8)
+    data = ranks.view(np.uint8)[(np.arange(4) < length[:, None]).ravel()].tobytes()
+    data_end = np.append(0, np.cumsum(length, dtype=np.int64))[np.append(first, len(ranks))].tolist()
+    quads = -(-sizes // 4)  # a document's control bytes start anew
+    control_end = np.append(0, np.cumsum(quads))
+    codes = np.zeros(4 * control_end[-1], np.uint8)
+    codes[np.arange(len(ranks)) + np.repeat(4 * control_end[:-1] - first, sizes)] = length - 1
+    control = (codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)).tobytes()
+    return [(control[c:d], data[e:f]) for c, d, e, f in zip(control_end[:-1].tolist(), control_end[1:].tolist(), data_end[:-1], data_end[1:], strict=True)]
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -43,33 +47,47 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def _counts(path: str, end_id: int):
+def _tokenised(path: str, end_id: int, kind: str):
+    end = int(end_id).to_bytes(4, "little")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(vocabulary_size(path), np.int64)
-        for _, texts in encoded(batches, path):
-            total[end_id] += len(texts)
-            found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(total))
-            total += found
+        for doc_ids, texts in encoded(batches, path):
+            ids = [np.frombuffer(t + end, "<u4").astype(kind).tobytes() for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return run
+
+
+def _counts(size: int, kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = np.frombuffer(b"".join(batch["ids"].slice(at, TEXTS_AT_ONCE).to_pylist()), kind)
+                total += np.bincount(ids, minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
     return run
 
 
-def _coded(path: str, end_id: int, rank_of):
+def _coded(rank_of, kind: str):
+    schema = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("place", pa.int64()), ("n_tokens", pa.int64()),
+                        ("control", pa.binary()), ("data", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, part, place = rank_of.value, TaskContext.get().partitionId(), 0
-        for doc_ids, texts in encoded(batches, path):
-            rows = {"doc_id": doc_ids, "part": [part] * len(doc_ids), "place": [], "n_tokens": [], "control": [], "data": []}
-            for text in texts:
-                ids = np.append(np.frombuffer(text, "<u4"), np.uint32(end_id))
-                control, data = pack(ranks[ids])
-                for name, value in zip(("place", "n_tokens", "control", "data"), (place, len(ids), control, data), strict=True):
-                    rows[name].append(value)
-                place += len(ids)
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
-                [("doc_id", pa.int64()), ("part", pa.int32()), ("place", pa.int64()), ("n_tokens", pa.int64()),
-                 ("control", pa.binary()), ("data", pa.binary())]))
+        part, place = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                texts = some["ids"].to_pylist()
+                sizes = np.array([len(t) for t in texts]) // np.dtype(kind).itemsize
+                control, data = zip(*pack(rank_of.value[np.frombuffer(b"".join(texts), kind)], sizes), strict=True)
+                places = place + np.cumsum(sizes) - sizes
+                place += int(sizes.sum())
+                columns = [some["doc_id"], [part] * len(some), places, sizes, control, data]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)],
+                                                 schema=schema)
 
     return run
 
@@ -81,14 +99,19 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     doc_id come first.  Ids are ranked by their counts over all documents; ties by id.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = docs.mapInArrow(_counts(tokenizer, end_id), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    size = max(vocabulary_size(tokenizer), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    plain = run_dir(spark, "token-ids")  # texts are tokenised once, for the counts and for the file
+    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+     .mapInArrow(_tokenised(tokenizer, end_id, kind), "doc_id long, ids binary").write.option("compression", "zstd").parquet(plain))
+    tokenised = spark.read.parquet(plain)
+    counts = tokenised.select("ids").mapInArrow(_counts(size, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ids = [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]  # at most the vocabulary
     spark.createDataFrame([(i, r) for r, i in enumerate(ids)], "id long, rank long").coalesce(1).write.parquet(f"{folder}/ranks")
-    rank_of = np.zeros(max([vocabulary_size(tokenizer), end_id + 1]), np.uint32)
+    rank_of = np.zeros(size, np.uint32)
     rank_of[ids] = np.arange(len(ids))
-    (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_coded(tokenizer, end_id, spark.sparkContext.broadcast(rank_of)),
+    (tokenised.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(_coded(spark.sparkContext.broadcast(rank_of), kind),
                  "doc_id long, part int, place long, n_tokens long, control binary, data binary")
      .write.option("compression", "none").parquet(f"{folder}/documents"))
 
@@ -107,8 +130,9 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.binary())], [*kept.schema.names, "ids"])
 
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("held"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file: small at any size of the corpus.
     parts = parts.select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
     return (stored.mapInArrow(decoded, "doc_id long, part int, place long, n_tokens long, ids binary")
-            .join(parts, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids"))
+            .join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids"))
 
