@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 #: Labelled transcripts that the model is fitted on, drawn by a hash of their ids.
 TRAINING_TRANSCRIPTS = 5_000
 ROLES = ("system", "user", "assistant")
-#: A short word in a speaker position: "Name:", "[Name]", "<name>", "**Name:**", "### Name:" or "<|name|>".
-_MARKER = re.compile(r"\s*(?:#+\s*|\*\*|>+\s*)?(?:<\|?(?:im_start\|>)?([^\W\d_][\w .-]{0,30}?)\|?>|\[([^\W\d_][\w .-]{0,30}?)\]|([^\W\d_][\w.-]{0,30}?(?: [\w.-]{1,12})?)\s*:(?=\s|\*|$))(?:\*\*)?:?[ \t]*")
+#: A short word in a speaker position: "Name:", "[Name]", "<name>", "**Name:**", "### Name:",
+#: "<|name|>" or "<|im_start|>name".
+_NAME = r"([^\W\d_][\w .-]{0,30}?)"
+_MARKER = re.compile(
+    r"\s*(?:#+\s*|\*\*|>+\s*)?"
+    rf"(?:<\|im_start\|>([^\W\d_]\w*)|<\|?{_NAME}\|?>|\[{_NAME}\]|([^\W\d_][\w.-]{{0,30}}?(?: [\w.-]{{1,12}})?)\s*:(?=\s|\*|$))"
+    r"(?:\*\*)?:?[ \t]*")
 FORMS = 16
 
 
