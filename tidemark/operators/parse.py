@@ -15,22 +15,22 @@ from tidemark.functions.envelope import decode, fence, t, usable, v, with_fields
 from tidemark.schemas import DELETE_MARKER
 
 
-def dim_keys(changes: DataFrame, decoded: bool = False) -> DataFrame:
-    """Decoded user changes with a valid key: adds ``key_text`` and ``user_id``.
+def dim_keys(changes: DataFrame, decoded: bool = False, key: str = "user_id") -> DataFrame:
+    """Decoded dimension changes with a valid key: adds ``key_text`` and its number as ``user_id``.
 
-    The key is the image's ``user_id`` written as a JSON integer, or as a
+    The key is the image's field ``key`` written as a JSON integer, or as a
     string of an optional sign and digits within 64 bits; the text is kept
     exactly (``"00100234"`` stays a key of its own).  Changes without such a
     key are dropped.
     """
-    fields = with_fields(usable(changes if decoded else decode(changes)), ["user_id"], typed=["user_id"])
-    keyed = fence(fields.select("*", _key_text_column())).where(F.col("key_text").isNotNull())
+    fields = with_fields(usable(changes if decoded else decode(changes)), [key], typed=[key])
+    keyed = fence(fields.select("*", _key_text_column(key))).where(F.col("key_text").isNotNull())
     return keyed.withColumn("user_id", F.col("key_text").cast("bigint"))
 
 
 @built_once
-def _key_text_column():
-    return strict_key_text(v("user_id"), t("user_id")).alias("key_text")
+def _key_text_column(key: str):
+    return strict_key_text(v(key), t(key)).alias("key_text")
 
 
 def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import strict_key_text, variant_type
@@ -14,61 +16,121 @@ from tidemark.operators import state as S
 from tidemark.operators import versions as V
 from tidemark.operators.parse import apply_delete_marker
 from tidemark.plans import inputs as I
-from tidemark.schemas import DELETE_MARKER, RECHARGE_INFO, USER_INFO
+from tidemark.schemas import DELETE_MARKER, RECHARGE_INFO, T_PROVIDER, USER_INFO, SourceTable
+from tidemark.session import run_dir
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.select import change_dedup
 from tidemark.sources.tables import Tables
 
 USER_FIELDS = ["user_id", "username", "phone_num", "login_time", "status"]
 FACT_FIELDS = ["user_id", "price", "action_time", "pay_method", "remark"]
 
+# How far back records may land late: positions that each refresh of a stored table reads again.
+REREAD_POSITIONS = 1_000_000
+
 # Point in time of the user table reported by user_state_as_of.
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def merged_users(tb: Tables) -> DataFrame:
-    """The user snapshot with every later user change merged in (whole-row upserts and deletes).
+@dataclass(frozen=True)
+class Replica:
+    """A source table that is kept up to date from its snapshot and its later changes.
 
-    Snapshot rows are the starting table; log changes after the snapshot
-    position follow the user-state rules, delete marker included.
+    ``snapshot(tables, position)`` and ``changes(tables, where, keep)`` both give ``key``, ``fields``, ``seq``
+    and ``removed``; ``where`` limits the landed log and ``keep`` names columns of it to carry along.
     """
-    position = I.positions(tb)[USER_INFO.table]
-    base = I.snapshot_dims(tb, position)
-    log = apply_delete_marker(I.dims(tb, where=F.col("seq") > F.lit(position)))
-    return S.last_write_wins(base.unionByName(log), ["key_text"], USER_FIELDS)
 
+    source: SourceTable
+    key: str
+    fields: tuple[str, ...]
+    snapshot: Callable[[Tables, int], DataFrame]
+    changes: Callable[..., DataFrame]
 
-def user_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current user table: snapshot plus merged changes, with the last applied position per key."""
-    return merged_users(Tables(spark, data_dir))
+    def _columns(self, rows: DataFrame, keep=()) -> DataFrame:
+        return rows.select(self.key, *self.fields, "seq", "removed", *keep)
 
+    def base(self, tb: Tables) -> DataFrame:
+        """The snapshot's rows at the snapshot's position."""
+        return self._columns(self.snapshot(tb, I.positions(tb)[self.source.table]))
 
-def merged_recharges(tb: Tables) -> DataFrame:
-    """The recharge snapshot with later recharge changes merged by id; op ``d`` removes."""
-    position = I.positions(tb)[RECHARGE_INFO.table]
-    base = I.snapshot_facts(tb, position).withColumn("_deleted", F.lit(False))
-    log = I.P.parse_fact(I.recharge_changes(tb, F.col("seq") > F.lit(position))).where(F.col("id").isNotNull()) \
-        .withColumn("_deleted", F.col("op") == "d")
-    return S.last_write_wins(base.unionByName(log), ["id"], FACT_FIELDS, deleted="_deleted")
+    def later(self, tb: Tables, where: Column | None = None, keep=()) -> DataFrame:
+        """Changes after the snapshot, repeated deliveries included."""
+        after = F.col("seq") > F.lit(I.positions(tb)[self.source.table])
+        return self._columns(self.changes(tb, after if where is None else after & where, keep), keep)
 
+    def merged(self, tb: Tables) -> DataFrame:
+        """The current table, from the snapshot and all later changes."""
+        return S.last_write_wins(self.base(tb).unionByName(self.later(tb)), [self.key], self.fields, deleted="removed")
 
-def recharge_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current recharge table: snapshot plus merged inserts, updates and deletes."""
-    return merged_recharges(Tables(spark, data_dir))
+
+def _user_rows(tb: Tables, where: Column, keep=()) -> DataFrame:
+    return apply_delete_marker(I.dims(tb, keep, where)).withColumnRenamed("is_deleted", "removed")
+
+
+def _recharge_rows(tb: Tables, where: Column, keep=()) -> DataFrame:
+    facts = I.P.parse_fact(I.recharge_changes(tb, where), keep=keep).where(F.col("id").isNotNull())
+    return facts.withColumn("removed", F.col("op") == "d")
+
+
+def _provider_rows(tb: Tables, where: Column, keep=()) -> DataFrame:
+    rows = I.provider_rows(tb, keep, where).where(F.col("id").isNotNull())
+    return rows.withColumns({"id": F.col("id").cast("bigint"), "removed": F.col("op") == "d"})
+
+
+def _provider_snapshot(tb: Tables, position: int) -> DataFrame:
+    return tb.provider_base.withColumns({"seq": F.lit(position).cast("bigint"), "removed": F.lit(False)})
+
+
+USERS = Replica(USER_INFO, "key_text", tuple(USER_FIELDS),
+                lambda tb, position: I.snapshot_dims(tb, position).withColumnRenamed("is_deleted", "removed"), _user_rows)
+RECHARGES = Replica(RECHARGE_INFO, "id", tuple(FACT_FIELDS),
+                    lambda tb, position: I.snapshot_facts(tb, position).withColumn("removed", F.lit(False)), _recharge_rows)
+PROVIDERS = Replica(T_PROVIDER, "id", ("name", "description"), _provider_snapshot, _provider_rows)
+
+
+def merged_users(tb: Tables) -> DataFrame:
+    """The user snapshot with every later user change merged in; the delete marker counts as a delete."""
+    return USERS.merged(tb)
+
+
+def merged_recharges(tb: Tables) -> DataFrame:
+    """The recharge snapshot with later recharge changes merged by id; op ``d`` removes."""
+    return RECHARGES.merged(tb)
 
 
 def merged_providers(tb: Tables) -> DataFrame:
     """The provider snapshot with later provider changes merged by id; op ``d`` removes."""
-    position = I.positions(tb)["t_provider"]
-    base = tb.provider_base.select(F.lit(position).cast("bigint").alias("seq"), "id", "name", "description",
-                                   F.lit(False).alias("_deleted"))
-    log = I.provider_rows(tb, where=F.col("seq") > F.lit(position)).where(F.col("id").isNotNull()).select(
-        "seq", F.col("id").cast("bigint").alias("id"), "name", "description", (F.col("op") == "d").alias("_deleted"))
-    return S.last_write_wins(base.unionByName(log), ["id"], ["name", "description"], deleted="_deleted")
+    return PROVIDERS.merged(tb)
+
+
+def refresh(tb: Tables, replica: Replica, path: str, reread_positions: int = REREAD_POSITIONS) -> KeyedTable:
+    """Bring the stored copy under ``path`` up to date: from the snapshot at first, then from where it stands.
+
+    A later run reads only changes after the last applied position, and ``reread_positions`` before it for
+    records that landed late; applying a change again does nothing.
+    """
+    stored = KeyedTable(tb.spark, path, [replica.key], replica.fields)
+    since = stored.last_seq()
+    if since is None:
+        stored.merge(replica.base(tb).unionByName(replica.later(tb)))
+    else:
+        stored.merge(replica.later(tb, F.col("seq") > F.lit(since - reread_positions)))
+    return stored
+
+
+def user_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current user table, merged into a stored copy with the last applied position per key."""
+    return refresh(Tables(spark, data_dir), USERS, run_dir(spark, "user-table")).live()
+
+
+def recharge_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current recharge table: snapshot plus inserts, updates and deletes, merged into a stored copy."""
+    return refresh(Tables(spark, data_dir), RECHARGES, run_dir(spark, "recharge-table")).live()
 
 
 def provider_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current provider table: snapshot plus merged changes by id."""
-    return merged_providers(Tables(spark, data_dir))
+    """Current provider table: snapshot plus changes by id, merged into a stored copy."""
+    return refresh(Tables(spark, data_dir), PROVIDERS, run_dir(spark, "provider-table")).live()
 
 
 def user_state_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF) -> DataFrame:
