@@ -81,7 +81,7 @@ ENRICHED_RECORD_SCHEMA = (
     "price int, actionTime bigint, payMethod int, remark string")
 
 
-def read_enriched_records(records: DataFrame) -> DataFrame:
+def read_enriched_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Published enriched records (``seq, value``) back as typed columns; epoch milliseconds become instants."""
     rec = F.from_json(F.col("value"), ENRICHED_RECORD_SCHEMA)
     user = rec["userInfo"]
@@ -90,4 +90,4 @@ def read_enriched_records(records: DataFrame) -> DataFrame:
         user["phoneNum"].alias("phone_num"), F.timestamp_millis(user["loginTime"]).alias("login_time"),
         user["status"].alias("status"), rec["price"].alias("price"),
         F.timestamp_millis(rec["actionTime"]).alias("action_time"), rec["payMethod"].alias("pay_method"),
-        rec["remark"].alias("remark"))
+        rec["remark"].alias("remark"), *keep)

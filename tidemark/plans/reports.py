@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import lenient_long
 from tidemark.functions.envelope import decode, usable, v, with_fields
 from tidemark.functions.time import hours_between, utc_date
+from tidemark.operators.in_force import in_force
 from tidemark.plans import inputs as I
-from tidemark.plans.tables import merged_recharges, merged_users
+from tidemark.plans.tables import RECHARGES, merged_recharges, merged_users
+from tidemark.schemas import RECHARGE_INFO, USER_INFO
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.select import change_dedup
 from tidemark.sources.tables import Tables
 
@@ -33,10 +36,10 @@ def fact_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where((F.col("records") > 1) | (F.col("_revised") == 1)).drop("_revised")
 
 
-def user_key_population(tb: Tables) -> DataFrame:
-    """Distinct user and recharge changes whose row names a user: ``seq, user_id``."""
+def user_key_population(tb: Tables, keep=()) -> DataFrame:
+    """Distinct user and recharge changes whose row names a user: ``seq, user_id`` and the landed columns ``keep``."""
     changes = usable(decode(I.user_changes(tb).unionByName(I.recharge_changes(tb))))
-    keyed = with_fields(changes, ["user_id"]).select("seq", lenient_long(v("user_id")).alias("user_id"))
+    keyed = with_fields(changes, ["user_id"]).select("seq", lenient_long(v("user_id")).alias("user_id"), *keep)
     return change_dedup(keyed.where(F.col("user_id").isNotNull()))
 
 
@@ -65,6 +68,41 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where(F.col("est_changes") >= total * F.lit(0.0075))
 
 
+def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User changes and recharge changes per user and UTC day of commit, to spot service accounts early."""
+    changes = user_key_population(Tables(spark, data_dir), keep=("source_table", "committed_at"))
+    return changes.groupBy("user_id", utc_date(F.col("committed_at")).alias("activity_date")).agg(
+        F.count_if(F.col("source_table") == USER_INFO.table).alias("user_changes"),
+        F.count_if(F.col("source_table") == RECHARGE_INFO.table).alias("recharge_changes"))
+
+
+def recharge_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recharge amounts booked, corrected and cancelled per UTC day of commit, with the running balance.
+
+    Each change books what it adds to the total of live prices, measured against the recharge as the table
+    held it just before, so a later revision never alters a closed day.
+    """
+    ensure_checkpoint_dir(spark)
+    tb = Tables(spark, data_dir)
+    base = RECHARGES.base(tb).dropDuplicates(["id"])
+    changes = change_dedup(RECHARGES.later(tb, keep=("committed_at",))).select("id", "seq", "price", "removed", "committed_at").checkpoint()
+    held = base.select("id", "seq", "price", "removed").unionByName(changes.drop("committed_at"))
+    met = in_force(changes, held, ["id"])
+    was_live = F.coalesce(~F.col("state.removed"), F.lit(False))
+    old = F.coalesce("state.price", F.lit(0)).cast("bigint")
+    new = F.coalesce("price", F.lit(0)).cast("bigint")
+
+    def total(amount, when):
+        return F.coalesce(F.sum(F.when(when, amount)), F.lit(0)).cast("bigint")
+
+    days = met.groupBy(utc_date(F.col("committed_at")).alias("commit_date")).agg(
+        total(new, ~F.col("removed") & ~was_live).alias("booked"), total(new - old, ~F.col("removed") & was_live).alias("corrected"),
+        total(-old, F.col("removed") & was_live).alias("cancelled"))
+    opening = base.agg(F.coalesce(F.sum("price"), F.lit(0))).first()[0]
+    so_far = F.sum(F.col("booked") + F.col("corrected") + F.col("cancelled")).over(Window.orderBy("commit_date"))
+    return days.withColumn("balance", (so_far + F.lit(opening)).cast("bigint"))
+
+
 def recharge_totals_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live recharges and their amount per user, with the user's current name."""
     tb = Tables(spark, data_dir)
@@ -175,3 +213,26 @@ SELECT r.id, r.user_id, r.price, r.action_time,
 FROM merged_recharges r
 WHERE r.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM merged_users u WHERE u.key_text = CAST(r.user_id AS VARCHAR))
 """)
+
+USER_ACTIVITY_DAILY_SQL = I.change_views_sql(f"""
+SELECT {I.sql_long('user_id')} AS user_id, CAST(committed_at AT TIME ZONE 'UTC' AS DATE) AS activity_date,
+  count(*) FILTER (source_table = 'user_info') AS user_changes, count(*) FILTER (source_table = 'recharge_info') AS recharge_changes
+FROM imaged WHERE source_db = 'game_billing' AND source_table IN ('user_info', 'recharge_info') AND {I.sql_long('user_id')} IS NOT NULL
+GROUP BY 1, 2
+""")
+
+RECHARGE_LEDGER_DAILY_SQL = I.change_views_sql("""
+SELECT commit_date, CAST(sum(CASE WHEN NOT was_live THEN new ELSE 0 END) AS BIGINT) AS booked,
+  CAST(sum(CASE WHEN was_live AND NOT gone THEN new - old ELSE 0 END) AS BIGINT) AS corrected,
+  CAST(sum(CASE WHEN was_live AND gone THEN -old ELSE 0 END) AS BIGINT) AS cancelled,
+  CAST(sum(sum(new - old)) OVER (ORDER BY commit_date) + (SELECT sum(new) FROM moves WHERE commit_date IS NULL) AS BIGINT) AS balance
+FROM (SELECT *, coalesce(lag(new) OVER per_id, 0) AS old, coalesce(NOT lag(gone) OVER per_id, false) AS was_live
+      FROM moves WINDOW per_id AS (PARTITION BY id ORDER BY seq))
+WHERE commit_date IS NOT NULL GROUP BY commit_date
+""", """
+moves AS (
+  SELECT id, seq, op = 'd' AS gone, CASE WHEN op = 'd' THEN 0 ELSE coalesce(price, 0) END AS new,
+    CAST(committed_at AT TIME ZONE 'UTC' AS DATE) AS commit_date
+  FROM facts_all WHERE id IS NOT NULL AND seq > (SELECT position FROM positions WHERE source_table = 'recharge_info')
+  UNION ALL SELECT DISTINCT ON (id) id, seq, false, coalesce(price, 0), NULL FROM snapshot_recharges)
+""")
