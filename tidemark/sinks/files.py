@@ -25,13 +25,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_topic(records: DataFrame, topic: str, servers: str, options: dict[str, str] | None = None) -> None:
+def write_topic(records: DataFrame, topic: str | None, servers: str, options: dict[str, str] | None = None) -> None:
     """Publish ``key``/``value`` records to a Kafka topic with every replica acknowledging.
 
+    Without ``topic``, each record goes to the topic that its column ``topic`` names.
     Needs the Spark Kafka connector; retries follow the producer settings.
     """
-    opts = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all", "kafka.retries": "5"}
+    opts = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.retries": "5"}
+    if topic:
+        opts["topic"] = topic
     opts.update(options or {})
-    cols = [c for c in ("key", "value") if c in records.columns]
+    cols = [c for c in ("topic", "key", "value") if c in records.columns and (c != "topic" or not topic)]
     records.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).write.format("kafka") \
         .options(**opts).save()

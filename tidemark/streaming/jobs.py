@@ -2,14 +2,21 @@
 
 Every ``run_*`` function processes what the source holds now and stops
 (``availableNow``); run it again on the same checkpoint to resume after the
-last committed micro-batch.  ``read_*`` functions give a sink's contents as
+last committed micro-batch.  With ``every`` (such as ``"50 seconds"``) it
+returns a query that runs on, with a checkpoint at that interval, until it is
+stopped.  A source is a folder of landed log files or a stream of log rows
+(:func:`~tidemark.streaming.runner.read_topic_changes`); a sink is a folder or
+a ``foreachBatch`` function.  ``read_*`` functions give a sink's contents as
 the table it stands for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.envelope import decode
 from tidemark.functions.time import utc_hour
@@ -17,41 +24,48 @@ from tidemark.operators import parse as P
 from tidemark.operators import records as R
 from tidemark.plans.mirror import PROVIDER_VALUE_SCHEMA, mirror_records
 from tidemark.schemas import T_PROVIDER, USER_INFO
-from tidemark.sinks.files import QUARANTINE_COLUMNS
+from tidemark.sinks.files import QUARANTINE_COLUMNS, write_topic
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.upsert import in_key_order
 from tidemark.sources.select import only_table
 from tidemark.streaming import enrich as SE
 from tidemark.streaming.runner import (
-    first_copies, read_batches, read_change_stream, run_available, to_batch_folders,
+    first_copies, read_batches, read_change_stream, run_available, run_every, to_batch_folders,
 )
 
 
-def _run(stream: DataFrame, sink: str, checkpoint: str, name: str, mode: str = "append", prepare=None):
+Source = str | DataFrame
+Sink = str | Callable[[DataFrame, int], None]
+
+
+def _run(stream: DataFrame, sink: Sink, checkpoint: str, name: str, mode: str = "append", prepare=None,
+         every: str | None = None, partition_by=()) -> StreamingQuery:
+    write = sink if callable(sink) else to_batch_folders(sink, prepare, partition_by)
     writer = (stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(to_batch_folders(sink, prepare)))
-    return run_available(writer)
+              .foreachBatch(write))
+    return run_every(writer, every) if every else run_available(writer)
 
 
-def run_enrich_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, spread_to: int | None = None):
+def run_enrich_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                      max_files_per_trigger: int | None = None, spread_to: int | None = None, every: str | None = None):
     """Enrich recharges from the change stream with keyed user state; typed rows to ``sink``."""
     changes = read_change_stream(spark, source, max_files_per_trigger, spread_to)
-    return _run(SE.enrich_changes(changes), sink, checkpoint, "enrich_stream")
+    return _run(SE.enrich_changes(changes), sink, checkpoint, "enrich_stream", every=every)
 
 
 def read_enriched(spark: SparkSession, sink: str) -> DataFrame:
     return first_copies(read_batches(spark, sink))
 
 
-def run_quarantine_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None):
+def run_quarantine_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                          max_files_per_trigger: int | None = None, every: str | None = None):
     """Divert unusable change records, with their reason, to ``sink``; each rejected position once."""
     rejects = decode(read_change_stream(spark, source, max_files_per_trigger)).where(F.col("rejected")) \
         .select(*QUARANTINE_COLUMNS).dropDuplicates(["seq"])
-    return _run(rejects, sink, checkpoint, "quarantine")
+    return _run(rejects, sink, checkpoint, "quarantine", every=every)
 
 
-def run_recharge_enrichment_stream(spark: SparkSession, source: str, sink: str, quarantine: str, checkpoint: str,
+def run_recharge_enrichment_stream(spark: SparkSession, source: Source, sink: Sink, quarantine: str, checkpoint: str,
                                    max_files_per_trigger: int | None = None, spread_to: int | None = None):
     """Publish enriched recharge records (``seq, id, op, dim_hit, value``) and quarantine unusable records.
 
@@ -66,16 +80,16 @@ def run_recharge_enrichment_stream(spark: SparkSession, source: str, sink: str,
     _run(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_quarantine")
 
 
-def run_provider_mirror_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None):
+def run_provider_mirror_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                               max_files_per_trigger: int | None = None, every: str | None = None):
     """Provider changes as keyed upsert records, written in per-key ``seq`` order within each batch."""
     changes = only_table(read_change_stream(spark, source, max_files_per_trigger), T_PROVIDER)
     records = mirror_records(P.changelog_table(changes).dropDuplicates(["seq"]))
-    return _run(records, sink, checkpoint, "provider_mirror", prepare=in_key_order)
+    return _run(records, sink, checkpoint, "provider_mirror", prepare=in_key_order, every=every)
 
 
-def run_dim_state_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None):
+def run_dim_state_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                         max_files_per_trigger: int | None = None, every: str | None = None):
     """Current user row per key, emitted as an update or a removal for each key a batch changes.
 
     ``max_by`` over ``seq`` makes late or repeated changes harmless: a change
@@ -86,7 +100,7 @@ def run_dim_state_stream(spark: SparkSession, source: str, sink: str, checkpoint
     row = F.struct(F.col("seq").alias("last_seq"), F.col("is_deleted").alias("removed"), "user_id", "username",
                    "phone_num", "login_time", "status")
     latest = dims.groupBy("key_text").agg(F.max_by(row, "seq").alias("_r")).select("key_text", "_r.*")
-    return _run(latest, sink, checkpoint, "dim_state", mode="update")
+    return _run(latest, sink, checkpoint, "dim_state", mode="update", every=every)
 
 
 def read_dim_state(spark: SparkSession, sink: str) -> DataFrame:
@@ -98,29 +112,68 @@ def read_dim_state(spark: SparkSession, sink: str) -> DataFrame:
         "key_text", "_r.user_id", "_r.username", "_r.phone_num", "_r.login_time", "_r.status", "_r.last_seq")
 
 
-def run_upsert_compact_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None):
-    """Merge provider upsert records into a keyed table per batch: last ``seq`` per key wins."""
+def compacted_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["key"], ["value"])
+
+
+def run_upsert_compact_stream(spark: SparkSession, source: Source, table: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None, every: str | None = None):
+    """Merge each batch of provider upsert records into the keyed table under ``table``, each batch once."""
     changes = only_table(read_change_stream(spark, source, max_files_per_trigger), T_PROVIDER)
-    records = mirror_records(P.changelog_table(changes))
-    latest = records.groupBy("key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_r")) \
-        .select("key", "_r.seq", "_r.value")
-    return _run(latest, sink, checkpoint, "upsert_compact", mode="update")
+    records = mirror_records(P.changelog_table(changes)).withColumn("removed", F.col("value").isNull())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        stored = compacted_table(batch.sparkSession, table)
+        if not stored.has_run(str(batch_id)):
+            stored.merge(batch, str(batch_id))
+
+    return _run(records, merge, checkpoint, "upsert_compact", every=every)
+
+
+def read_compacted(spark: SparkSession, table: str) -> DataFrame:
+    """The provider table that the merged upsert records stand for."""
+    return R.upsert_compact(compacted_table(spark, table).live().withColumnRenamed("last_seq", "seq"), PROVIDER_VALUE_SCHEMA)
+
+
+def topic_records(changes: DataFrame) -> DataFrame:
+    """Every change as a record of its table's topic: ``seq, topic, key, value``, text unchanged.
+
+    Unusable records go to the table's ``.rejected`` topic.  A null value with a key is a tombstone, which
+    belongs to the table like any change.
+    """
+    usable = F.col("reason").isNull() | (F.col("value").isNull() & F.col("msg_key").isNotNull())
+    table = F.concat_ws(".", "source_db", "source_table")
+    return decode(changes).select("seq", F.when(usable, table).otherwise(F.concat(table, F.lit(".rejected"))).alias("topic"),
+                                  F.col("msg_key").alias("key"), "value")
+
+
+def in_topic_order(records: DataFrame) -> DataFrame:
+    """Records of one topic and key in one partition and in ``seq`` order; those without a key are spread."""
+    return records.repartition("topic", F.coalesce("key", F.col("seq").cast("string"))).sortWithinPartitions("topic", "seq")
+
+
+def run_change_topics_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                             max_files_per_trigger: int | None = None, every: str | None = "50 seconds"):
+    """Publish the change log to one topic per source table: folders under ``sink``, or topics through :func:`to_topics`."""
+    records = topic_records(read_change_stream(spark, source, max_files_per_trigger))
+    return _run(records, sink, checkpoint, "change_topics", prepare=in_topic_order, every=every, partition_by=("topic",))
 
 
-def read_compacted(spark: SparkSession, sink: str) -> DataFrame:
-    """The provider table an upsert-compaction sink stands for."""
-    return R.upsert_compact(read_batches(spark, sink).select("seq", "key", "value"), PROVIDER_VALUE_SCHEMA)
+def to_topics(servers: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A sink for records with a ``topic`` column: each goes to the topic it names, acknowledged by every replica."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_topic(in_topic_order(batch), None, servers, options)
+    return write
 
 
-def run_change_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None):
+def run_change_counts_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
+                             max_files_per_trigger: int | None = None, every: str | None = None):
     """Hourly distinct changes per source table, updated as rows land, however late; repeats ignored."""
     changes = read_change_stream(spark, source, max_files_per_trigger)
     counts = changes.dropDuplicates(["seq"]).groupBy(
         "source_db", "source_table", utc_hour(F.col("committed_at")).alias("commit_hour")) \
         .agg(F.count(F.lit(1)).alias("changes"))
-    return _run(counts, sink, checkpoint, "change_counts", mode="update")
+    return _run(counts, sink, checkpoint, "change_counts", mode="update", every=every)
 
 
 def read_change_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -131,9 +184,9 @@ def read_change_counts(spark: SparkSession, sink: str) -> DataFrame:
     return latest
 
 
-def run_enrich_unordered(spark: SparkSession, user_source: str, recharge_source: str, sink: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None):
+def run_enrich_unordered(spark: SparkSession, user_source: Source, recharge_source: Source, sink: Sink,
+                         checkpoint: str, max_files_per_trigger: int | None = None, every: str | None = None):
     """Enrichment fed by two independent readers, user changes and recharges, with no common order."""
     users = only_table(read_change_stream(spark, user_source, max_files_per_trigger), USER_INFO)
     recharges = read_change_stream(spark, recharge_source, max_files_per_trigger)
-    return _run(SE.enrich_unordered(users, recharges), sink, checkpoint, "enrich_unordered")
+    return _run(SE.enrich_unordered(users, recharges), sink, checkpoint, "enrich_unordered", every=every)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,41 +13,48 @@ from tidemark.schemas import BINLOG
 from tidemark.session import prepare
 
 
-def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def read_change_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None,
                        spread_to: int | None = None) -> DataFrame:
-    """The landed change log under ``path`` as a stream with the declared log schema.
+    """The change log as a stream with the declared log schema: landed under a folder, or a stream of such rows.
 
     With ``spread_to``, each micro-batch is dealt round-robin over that many
     tasks before decoding: useful when a batch is a few large files, and
     unnecessary when batches span many files.
     """
     prepare(spark)
-    reader = spark.readStream.schema(BINLOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
+    if isinstance(source, DataFrame):
+        stream = source
+    else:
+        reader = spark.readStream.schema(BINLOG)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        stream = reader.parquet(source)
     return stream.repartition(spread_to) if spread_to else stream
 
 
-def read_topic_changes(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
-    """A change topic as a stream of log rows (needs the Spark Kafka connector).
+def read_topic_changes(spark: SparkSession, servers: str, topics: str, position: Column,
+                       starting: str = "earliest") -> DataFrame:
+    """A change topic as a stream of log rows, to pass to a job as its source (needs the Spark Kafka connector).
 
-    The topic's partition and offset stand in for the log position when the
-    producer does not send one; database and table come from the envelope.
+    ``position`` gives each record's log position from the topic's columns and ``parsed``, the envelope as a
+    variant.  It must order all changes of all topics; offsets don't, since each partition counts its own.
+    A record without a position fails the stream.  Database and table come from the envelope.
     """
     prepare(spark)
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topics).option("startingOffsets", starting).load())
     value = F.col("value").cast("string")
-    parsed = F.try_parse_json(value)
-    return raw.select(
-        (F.col("offset") * F.lit(1 << 10) + F.col("partition")).alias("seq"),
+    parsed = F.col("parsed")
+    found = position.cast("bigint")
+    return raw.withColumn("parsed", F.try_parse_json(value)).select(
+        F.when(found.isNull(), F.raise_error(F.lit("change record without a log position"))).otherwise(found).alias("seq"),
         F.try_variant_get(parsed, "$.source.db", "string").alias("source_db"),
         F.try_variant_get(parsed, "$.source.table", "string").alias("source_table"),
         F.col("key").cast("string").alias("msg_key"), value.alias("value"), F.col("timestamp").alias("committed_at"))
 
 
-def to_batch_folders(path: str, prepare_batch: Callable[[DataFrame], DataFrame] | None = None):
+def to_batch_folders(path: str, prepare_batch: Callable[[DataFrame], DataFrame] | None = None,
+                     partition_by: Sequence[str] = ()):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>/attempt=<unique>``.
 
     A micro-batch replayed after a failure or restart writes a second copy
@@ -56,7 +63,7 @@ def to_batch_folders(path: str, prepare_batch: Callable[[DataFrame], DataFrame]
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare_batch(batch) if prepare_batch else batch
-        out.write.parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        out.write.partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -69,6 +76,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_every(writer: DataStreamWriter, interval: str) -> StreamingQuery:
+    """Start a query that looks for new input every ``interval`` and runs until it is stopped."""
+    return writer.trigger(processingTime=interval).start()
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Everything a folder sink holds, with the micro-batch id as ``batch`` (every attempt's copy)."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch=*/attempt=*").drop("attempt")
