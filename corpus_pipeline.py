@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.exact_dedup import exact_dedup
+from tidemark.llm.exact_dedup import exact_dedup, text_digest
 from tidemark.llm.language import NO_LANGUAGE, fit_languages, label_languages
 from tidemark.llm.ngram_join import ngram_join
 from tidemark.llm.packing import pack_documents
@@ -40,15 +40,18 @@ def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of equal texts; a row that is there twice stays once."""
-    kept = exact_dedup(docs).where("kept").select("doc_id")
-    same = Window.partitionBy("doc_id", "text").orderBy("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    def mark(digest):
+        return F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("mark")
+
+    kept = exact_dedup(docs).where("kept").select(mark(F.col("text_sha256")))
+    rows = whole_rows(docs).select("row", F.col("row.doc_id").alias("doc_id"), text_digest("text").alias("digest"))
+    return rows.select("row", mark(F.col("digest"))).join(kept, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = ngram_join(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near duplicates, and rows without a doc_id, which join no group."""
+    repeated = ngram_join(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def normalised(text: str):
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), "[ \\x09-\\x0D]+", " ")
 
 
+def text_digest(text: str):
+    """SHA-256 of the normalised text in UTF-8, as lowercase hex."""
+    return F.sha2(normalised(text).cast("binary"), 256)
+
+
 def exact_dedup(docs: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
