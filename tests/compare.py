@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("binlog", "user_base", "recharge_base", "provider_base", "snapshot_points")
+TABLES = ("binlog", "user_base", "recharge_base", "provider_base", "snapshot_points", "reader_arrivals")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

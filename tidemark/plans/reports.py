@@ -43,11 +43,17 @@ def user_key_population(tb: Tables, keep=()) -> DataFrame:
     return change_dedup(keyed.where(F.col("user_id").isNotNull()))
 
 
+def changes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and recharge changes per user, kept as a small table so that the log is decoded once."""
+    ensure_checkpoint_dir(spark)
+    population = user_key_population(Tables(spark, data_dir))
+    return population.groupBy("user_id").agg(F.count(F.lit(1)).alias("changes")).checkpoint()
+
+
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 users with the most changes, and their share of all user and recharge changes."""
-    population = user_key_population(Tables(spark, data_dir))
-    total = population.select(F.count(F.lit(1))).scalar()
-    counts = population.groupBy("user_id").agg(F.count(F.lit(1)).alias("changes"))
+    counts = changes_by_user(spark, data_dir)
+    total = counts.select(F.sum("changes")).scalar()
     top = counts.orderBy(F.col("changes").desc(), F.col("user_id").asc()).limit(20)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("changes").desc(), F.col("user_id").asc())).cast("int"))
@@ -62,10 +68,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     reported, which meets both the 1 % must-report and the 0.5 % must-not
     bounds.
     """
-    population = user_key_population(Tables(spark, data_dir))
-    total = population.select(F.count(F.lit(1))).scalar()
-    counts = population.groupBy("user_id").agg(F.count(F.lit(1)).alias("est_changes"))
-    return counts.where(F.col("est_changes") >= total * F.lit(0.0075))
+    counts = changes_by_user(spark, data_dir)
+    total = counts.select(F.sum("changes")).scalar()
+    return counts.withColumnRenamed("changes", "est_changes").where(F.col("est_changes") >= total * F.lit(0.0075))
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
