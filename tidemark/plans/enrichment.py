@@ -90,7 +90,7 @@ def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment backfill and publish it.
 
-    The two tables' change records are decoded once (kept in memory and on
+    The two tables' change records after their snapshots are decoded once (kept in memory and on
     disk for the two outputs).  Unusable records go to a quarantine folder
     with their reason; the records are appended to an output folder next to
     it, with ``seq``, ``id`` and ``op`` beside each record.  Returns the
@@ -98,10 +98,12 @@ def recharge_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFram
     """
     tb = Tables(spark, data_dir)
     out = run_dir(spark, "recharge-backfill")
-    decoded = decode(I.user_changes(tb).unionByName(I.recharge_changes(tb))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    position = I.positions(tb)
+    later = [read(tb, F.col("seq") > F.lit(position[table.table]))
+             for read, table in ((I.user_changes, USER_INFO), (I.recharge_changes, RECHARGE_INFO))]
+    decoded = decode(later[0].unionByName(later[1])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(decoded.where(F.col("rejected")), f"{out}/quarantine")
+        quarantine(change_dedup(decoded.where(F.col("rejected"))), f"{out}/quarantine")
         facts, dims = backfill_inputs(tb, decoded)
         enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb))
         append_records(R.json_records(enriched, keep=("seq", "id", "op", "dim_hit")), f"{out}/records")
