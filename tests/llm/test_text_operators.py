@@ -62,8 +62,8 @@ def shingles(text: str) -> set:
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("block_texts", [2048, 3])
-def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts):
+@pytest.mark.parametrize(("block_texts", "crowd"), [(2048, 64), (3, 64), (2048, 1), (2, 1)])
+def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crowd):
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {i: i for i in texts}
     for i in texts:
@@ -71,7 +71,7 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts):
             if i < j and sets[i] and sets[j] and group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    found = ngram_join(docs, block_texts=block_texts).collect()
+    found = ngram_join(docs, block_texts=block_texts, crowd=crowd).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
     assert ngram_join(empty(spark)).count() == 0

@@ -27,6 +27,8 @@ from tidemark.session import ensure_checkpoint_dir
 SIMILARITY_PERCENT = 80
 #: Signatures that a task gathers before it hands them on.
 FLUSH_SIGNATURES = 1 << 21
+#: Documents of one signature that a task hands on singly; of more it hands on only the smallest and who belongs to it.
+CROWD = 64
 #: Texts compared in one task; a larger meeting is compared in pairs of blocks.
 BLOCK_TEXTS = 2048
 
@@ -108,23 +110,44 @@ def _set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "n_shingles", "key_a", "key_b"])
 
 
-def _filed(buckets: int, percent: int):
+#: What a filed pair says: a document has a signature; the smallest of a crowd has it; a document belongs to that smallest one.
+SINGLE, LEADER, FOLLOWER = 0, 1, 2
+
+
+def split_crowds(filed: np.ndarray, ids: np.ndarray, crowd: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (signature, document) by what they say; those of followers are (leader, document)."""
+    order = np.argsort(filed)
+    ranked, owners = filed[order], ids[order]
+    start = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    length = np.diff(np.append(start, len(ranked)))
+    many, leader = length > crowd, np.minimum.reduceat(owners, start)
+    inside = np.repeat(many, length)
+    follow = np.stack([np.repeat(leader, length)[inside], owners[inside]], 1)
+    follow = np.unique(follow, axis=0) if len(follow) else follow
+    single = np.ones(len(filed), bool)
+    single[order[inside]] = False
+    return [(filed[single], ids[single]), (ranked[start[many]], leader[many]), (follow[:, 0].astype(np.uint64), follow[:, 1])]
+
+
+def _filed(buckets: int, percent: int, crowd: int):
     """Signatures packed by bucket: each row holds those of many documents as raw arrays."""
 
     def pack(parts):
-        filed, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
-        bucket = (filed % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, filed, ids = bucket[order], filed[order], ids[order]
-        cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        ends = np.append(cuts[1:], len(bucket))
-        rows = {"bucket": bucket[cuts], "filed": [], "ids": [], "counts": []}
-        for a, b in zip(cuts, ends, strict=True):
-            runs = np.flatnonzero(np.append(True, ids[a + 1:b] != ids[a:b - 1]))
-            rows["filed"].append(filed[a:b].tobytes())
-            rows["ids"].append(ids[a:b][runs].tobytes())
-            rows["counts"].append(np.diff(np.append(runs, b - a)).astype(np.uint32).tobytes())
-        return pa.RecordBatch.from_pydict(rows)
+        rows = {"bucket": [], "kind": [], "filed": [], "ids": [], "counts": []}
+        for kind, (filed, ids) in enumerate(split_crowds(*(np.concatenate(x) for x in zip(*parts, strict=True)), crowd)):
+            bucket = (filed % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, filed, ids = bucket[order], filed[order], ids[order]
+            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, int)
+            for a, b in zip(cuts, np.append(cuts[1:], len(bucket)), strict=False):
+                runs = np.flatnonzero(np.append(True, ids[a + 1:b] != ids[a:b - 1]))
+                rows["bucket"].append(bucket[a])
+                rows["kind"].append(kind)
+                rows["filed"].append(filed[a:b].tobytes())
+                rows["ids"].append(ids[a:b][runs].tobytes())
+                rows["counts"].append(np.diff(np.append(runs, b - a)).astype(np.uint32).tobytes())
+        return pa.RecordBatch.from_pydict(rows, schema=pa.schema([
+            ("bucket", pa.int32()), ("kind", pa.int32()), ("filed", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -143,18 +166,24 @@ def _filed(buckets: int, percent: int):
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """Pair every document that shares a signature with the smallest one that has it."""
-    columns = [table.column(c).to_pylist() for c in ("filed", "ids", "counts")]
-    filed = np.concatenate([np.frombuffer(x, np.uint64) for x in columns[0]])
-    ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.uint32))
-                          for i, c in zip(*columns[1:], strict=True)])
-    order = np.argsort(filed)
-    filed, ids = filed[order], ids[order]
-    start = np.flatnonzero(np.append(True, filed[1:] != filed[:-1]))
-    center = np.repeat(np.minimum.reduceat(ids, start), np.diff(np.append(start, len(ids))))
-    pairs = np.stack([center, ids], 1)[center != ids]
-    pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-    return pa.table({"center": pairs[:, 0], "member": pairs[:, 1]})
+    """Pair every document that shares a signature with the smallest one that has it; followers pass as they are."""
+    rows = zip(*(table.column(c).to_pylist() for c in ("kind", "filed", "ids", "counts")), strict=True)
+    parts = [(np.frombuffer(f, np.uint64), np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.uint32)), k) for k, f, i, c in rows]
+    filed, ids = (np.concatenate([p[n] for p in parts]) for n in (0, 1))
+    kind = np.repeat([k for _, _, k in parts], [len(f) for f, _, _ in parts])
+    follower = kind == FOLLOWER
+    pairs = [np.stack([filed[follower].astype(np.int64), ids[follower], kind[follower]], 1)]
+    filed, ids, kind = filed[~follower], ids[~follower], kind[~follower]
+    if len(filed):
+        order = np.argsort(filed)
+        filed, ids, kind = filed[order], ids[order], kind[order]
+        start = np.flatnonzero(np.append(True, filed[1:] != filed[:-1]))
+        center = np.repeat(np.minimum.reduceat(ids, start), np.diff(np.append(start, len(ids))))
+        # A crowd's leader is told its centre even where that is itself: its followers go there too.
+        pairs.append(np.stack([center, ids, kind], 1)[(center != ids) | (kind == LEADER)])
+    met = np.concatenate(pairs)
+    met = np.unique(met, axis=0) if len(met) else met
+    return pa.table({"center": met[:, 0], "member": met[:, 1], "kind": met[:, 2].astype(np.int32)})
 
 
 def links_among(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
@@ -207,7 +236,7 @@ def _compared(percent: int):
     return run
 
 
-def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts: int = BLOCK_TEXTS, crowd: int = CROWD) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Two documents are linked when the Jaccard similarity of their sets of five-word shingles is at
@@ -228,8 +257,12 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
              .select("doc_id", "first_id").distinct().checkpoint())
 
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    meetings = (docs.mapInArrow(_filed(buckets, percent), "bucket int, filed binary, ids binary, counts binary")
-                .groupBy("bucket").applyInArrow(_meetings, "center long, member long").distinct())
+    met = (docs.mapInArrow(_filed(buckets, percent, crowd), "bucket int, kind int, filed binary, ids binary, counts binary")
+           .groupBy("bucket").applyInArrow(_meetings, "center long, member long, kind int").distinct().checkpoint())
+    leaders = met.where(F.col("kind") == LEADER).select("center", F.col("member").alias("leader"))
+    followers = met.where(F.col("kind") == FOLLOWER).select(F.col("center").alias("leader"), "member")
+    meetings = (met.where(F.col("kind") != FOLLOWER).select("center", "member")
+                .union(followers.join(leaders, "leader").select("center", "member")))
     for side in ("center", "member"):  # equal sets are represented by their first document
         meetings = (meetings.join(twins.withColumnRenamed("doc_id", side), side, "left")
                     .withColumn(side, F.coalesce("first_id", side)).drop("first_id"))
