@@ -29,7 +29,7 @@ SIMILARITY_PERCENT = 80
 FLUSH_SIGNATURES = 1 << 21
 #: Documents of one signature that a task hands on singly; of more it hands on only the smallest and who belongs to it.
 CROWD = 64
-#: Texts compared in one task; a larger meeting is compared in pairs of blocks.
+#: Texts compared in one task; a larger meeting is dealt into blocks, each with the meeting's centre.
 BLOCK_TEXTS = 2048
 
 
@@ -186,11 +186,12 @@ def _meetings(table: pa.Table) -> pa.Table:
     return pa.table({"center": met[:, 0], "member": met[:, 1], "kind": met[:, 2].astype(np.int32)})
 
 
-def links_among(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
-    """Links that join the same groups as all links between the given sets would.
+def links_among(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, joined: np.ndarray,
+                percent: int = SIMILARITY_PERCENT) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that join the same groups as all links between the given sets would, and the place of each set's group.
 
-    A set is compared with all others at once through the list of sets that hold each shingle; sets
-    already joined are not compared again.
+    Sets marked ``joined`` are of one group from the start.  A set is compared with all others at once
+    through the list of sets that hold each shingle; sets already in the first group are not compared again.
     """
     sizes, n = np.diff(bounds), len(ids)
     owner = np.repeat(np.arange(n), sizes)
@@ -202,8 +203,10 @@ def links_among(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent
     shingle = np.empty(len(hashes), np.int64)
     shingle[order] = np.cumsum(fresh) - 1
     group, links = np.arange(n), []
+    anchor = int(joined.argmax())
+    group[joined] = anchor
     for i in range(n):
-        if i and group[i] == group[0]:
+        if group[i] == group[anchor] and (i or joined[anchor]):
             continue  # whatever is like it and not yet joined compares itself with it
         own = shingle[bounds[i]:bounds[i + 1]]
         own = own[length[own] > 1]
@@ -218,10 +221,12 @@ def links_among(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent
                 links.append((int(ids[i]), int(ids[j])))
                 a, b = sorted((group[i], group[j]))
                 group[group == b] = a
-    return links
+    return links, group
 
 
 def _compared(percent: int):
+    """Links within a task, and as (document, null, centre) those that a part of a meeting leaves apart from its centre."""
+
     def run(table: pa.Table) -> pa.Table:
         ids, sets = [], []
         for batch in table.combine_chunks().to_batches():
@@ -229,13 +234,34 @@ def _compared(percent: int):
                 ids.append(of)
                 sets += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-        links = links_among(np.concatenate(ids), np.concatenate(sets), bounds, percent)
-        left, right = zip(*links, strict=True) if links else ((), ())
-        return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+        ids, joined = np.concatenate(ids), table["joined"].to_numpy()
+        links, group = links_among(ids, np.concatenate(sets), bounds, joined, percent)
+        rows = [(a, b, None) for a, b in links]
+        if table["partial"][0].as_py():
+            center = table["center"][0].as_py()
+            rows += [(i, None, center) for i in ids[group != group[joined.argmax()]].tolist()]
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["left", "right", "center"])
 
     return run
 
 
+def _second_seats(seats: DataFrame, apart: DataFrame, block_texts: int) -> DataFrame:
+    """Where the documents still apart from the centre of a large meeting are compared with all others of it.
+
+    Blocks of those apart meet each other and the blocks of those joined; the latter don't meet among themselves.
+    """
+    members = (seats.join(apart.select("center").distinct(), "center", "left_semi").select("center", "doc_id").distinct()
+               .join(apart, ["center", "doc_id"], "left").withColumn("joined", F.coalesce("joined", F.lit(True))))
+    sizes = members.groupBy("center").agg(F.ceil(F.count_if(~F.col("joined")) / block_texts).cast("int").alias("loose"),
+                                          F.ceil(F.count_if("joined") / block_texts).cast("int").alias("firm"))
+    mark = F.xxhash64("doc_id")
+    return (members.join(sizes, "center")
+            .withColumn("mine", F.when(F.col("joined"), F.col("loose") + F.pmod(mark, "firm")).otherwise(F.pmod(mark, "loose")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("loose") - 1 + F.when(F.col("joined"), 0).otherwise(F.col("firm")))))
+            .select("center", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "doc_id", "joined"))
+
+
 def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts: int = BLOCK_TEXTS, crowd: int = CROWD) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -268,14 +294,20 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
                     .withColumn(side, F.coalesce("first_id", side)).drop("first_id"))
     meetings = meetings.where("center <> member").distinct().checkpoint()
 
-    blocks = meetings.groupBy("center").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
-    seats = (meetings.union(meetings.select("center", "center").distinct()).join(blocks, "center")
-             .withColumn("mine", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("center", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
-                     F.col("member").alias("doc_id")))
-    links = (seats.join(docs, "doc_id").groupBy("center", "low", "high")
-             .applyInArrow(_compared(percent), "left long, right long"))
+    sizes = meetings.groupBy("center").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
+    seats = (meetings.join(sizes, "center")
+             .select("center", "blocks", F.pmod(F.xxhash64("member"), "blocks").cast("int").alias("block"), F.col("member").alias("doc_id"))
+             .union(sizes.select("center", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "center")))
+
+    def compared(seated: DataFrame, *task: str) -> DataFrame:
+        return (seated.join(docs, "doc_id").groupBy("center", *task)
+                .applyInArrow(_compared(percent), "left long, right long, center long").checkpoint())
+
+    links = compared(seats.withColumns({"joined": F.col("doc_id") == F.col("center"), "partial": F.col("blocks") > 1}), "block")
+    apart = links.where("center IS NOT NULL").select("center", F.col("left").alias("doc_id"), F.lit(False).alias("joined")).distinct()
+    if not apart.isEmpty():
+        links = links.union(compared(_second_seats(seats, apart, block_texts).withColumn("partial", F.lit(False)), "low", "high"))
+    links = links.where("right IS NOT NULL").select("left", "right")
 
     twin_links = twins.select(F.col("doc_id").alias("left"), F.col("first_id").alias("right"))
     found = components(links.union(twin_links)).withColumnRenamed("node", "doc_id")
