@@ -62,8 +62,8 @@ def shingles(text: str) -> set:
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize(("block_texts", "crowd"), [(2048, 64), (3, 64), (2048, 1), (2, 1)])
-def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crowd):
+def near_groups(texts: dict[int, str]) -> dict[int, int]:
+    """The smallest id that links reach from each text, by comparing all pairs."""
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {i: i for i in texts}
     for i in texts:
@@ -71,6 +71,26 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crow
             if i < j and sets[i] and sets[j] and group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
+def test_near_duplicates_in_chains_that_drift_from_their_centre(spark):
+    draw, text, texts = random.Random(5), [f"w{k}" for k in range(150)], {}
+    for i in draw.sample(range(80), 80):
+        text[draw.randrange(150)] = f"new{i}"
+        if i % 11 == 0:  # some steps are too large for a link
+            text[:60:4] = [f"gap{i}-{k}" for k in range(15)]
+        texts[i] = " ".join(text)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = near_groups(texts)
+    assert 1 < len(set(want.values())) < 20
+    for block_texts, crowd in ((3, 2), (2048, 64)):
+        assert {r.doc_id: r.component_id for r in ngram_join(docs, block_texts=block_texts, crowd=crowd).collect()} == want
+
+
+@pytest.mark.parametrize(("block_texts", "crowd"), [(2048, 64), (2, 1)])
+def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crowd):
+    sets, group = {i: shingles(t) for i, t in texts.items()}, near_groups(texts)
     found = ngram_join(docs, block_texts=block_texts, crowd=crowd).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
