@@ -295,18 +295,20 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
     meetings = meetings.where("center <> member").distinct().checkpoint()
 
     sizes = meetings.groupBy("center").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
+    divided = F.col("blocks") > 1  # the texts of other meetings have no block
     seats = (meetings.join(sizes, "center")
-             .select("center", "blocks", F.pmod(F.xxhash64("member"), "blocks").cast("int").alias("block"), F.col("member").alias("doc_id"))
-             .union(sizes.select("center", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "center")))
+             .select("center", F.when(divided, F.pmod(F.xxhash64("member"), "blocks").cast("int")).alias("block"), F.col("member").alias("doc_id"))
+             .union(sizes.select("center", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+                    .select("center", F.when(divided, F.col("block")), "center")))
 
-    def compared(seated: DataFrame, *task: str) -> DataFrame:
-        return (seated.join(docs, "doc_id").groupBy("center", *task)
+    def compared(seated: DataFrame, task: list[str], joined, partial) -> DataFrame:
+        return (seated.join(docs, "doc_id").withColumns({"joined": joined, "partial": partial}).groupBy("center", *task)
                 .applyInArrow(_compared(percent), "left long, right long, center long").checkpoint())
 
-    links = compared(seats.withColumns({"joined": F.col("doc_id") == F.col("center"), "partial": F.col("blocks") > 1}), "block")
+    links = compared(seats, ["block"], F.col("doc_id") == F.col("center"), F.col("block").isNotNull())
     apart = links.where("center IS NOT NULL").select("center", F.col("left").alias("doc_id"), F.lit(False).alias("joined")).distinct()
     if not apart.isEmpty():
-        links = links.union(compared(_second_seats(seats, apart, block_texts).withColumn("partial", F.lit(False)), "low", "high"))
+        links = links.union(compared(_second_seats(seats, apart, block_texts), ["low", "high"], F.col("joined"), F.lit(False)))
     links = links.where("right IS NOT NULL").select("left", "right")
 
     twin_links = twins.select(F.col("doc_id").alias("left"), F.col("first_id").alias("right"))
