@@ -11,6 +11,7 @@ from tidemark.operators import enrich as E
 from tidemark.operators import parse as P
 from tidemark.operators import records as R
 from tidemark.operators import state as S
+from tidemark.operators.in_force import in_force
 from tidemark.operators.parse import apply_delete_marker
 from tidemark.plans import inputs as I
 from tidemark.schemas import RECHARGE_INFO, USER_FIELDS, USER_INFO
@@ -149,11 +150,11 @@ def enrichment_hit_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     capture before it shows in consumers' reports.
     """
     tb = Tables(spark, data_dir)
-    facts = I.facts(tb, keep=("committed_at",))
-    enriched = E.enrich_asof(facts.drop("committed_at"), I.dims(tb), hot=I.hot_users(tb))
-    days = change_dedup(facts.select("seq", utc_date(F.col("committed_at")).alias("commit_date")))
-    daily = enriched.select("seq", "dim_hit").join(days, "seq").groupBy("commit_date").agg(
-        F.count(F.lit(1)).alias("facts"), F.sum(F.col("dim_hit").cast("long")).alias("hits"))
+    facts = change_dedup(I.facts(tb, keep=("committed_at",))).select(
+        F.col("user_id").cast("string").alias("key_text"), "seq", utc_date(F.col("committed_at")).alias("commit_date"))
+    users = apply_delete_marker(change_dedup(I.dims(tb))).select("key_text", "seq", (~F.col("is_deleted")).alias("live"))
+    daily = in_force(facts, users, ["key_text"]).groupBy("commit_date").agg(
+        F.count(F.lit(1)).alias("facts"), F.count_if(F.coalesce("state.live", F.lit(False))).alias("hits"))
     return daily.select("commit_date", "facts", "hits", (F.col("facts") - F.col("hits")).alias("misses"),
                         (F.col("hits") / F.col("facts")).alias("hit_rate"))
 
