@@ -196,6 +196,20 @@ def test_pieces_decode_to_the_text(spark, docs, texts):
     assert coder.decode(coder.encode(" a ▁ b  ")) == " a ▁ b  "
 
 
+def test_every_occurrence_of_a_word_is_cut_anew():
+    from sentencepiece import SentencePieceProcessor
+
+    coder, n = PieceCoder(piece_file(), 0.1), 300
+    assert len({coder.encode("internationally", i) for i in range(n)}) > 10
+    one = coder.encode("internationally " * n, 1)
+    assert one == coder.encode("internationally " * n, 1)
+    cuts = " ".join(coder.texts[i].decode().replace(" ", "|") for i in array("I", one)).split("|")
+    assert len(set(cuts)) > 10
+    library, plain = SentencePieceProcessor(model_file=piece_file()), PieceCoder(piece_file(), 0)
+    for text in ("ab" * 200 + " c", *(" " * k + "x" + " " * (k // 2) + "y" for k in range(40))):
+        assert list(array("I", plain.encode(text))) == library.encode(text)
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     draw = random.Random(5)
     def text(bad: bool) -> str:
