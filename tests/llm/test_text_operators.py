@@ -11,7 +11,8 @@ from array import array
 import numpy as np
 import pytest
 
-from tidemark.llm.embedding_dedup import embedding_dedup
+from tidemark.llm import embedding_dedup as embeddings
+from tidemark.llm.embedding_dedup import embedding_dedup, near_pairs
 from tidemark.llm.exact_dedup import exact_dedup
 from tidemark.llm.language import best_paths, fit_languages, label_languages
 from tidemark.llm.merge_dropout import PieceCoder, decode_pieces, encode_pieces, piece_file
@@ -130,6 +131,31 @@ def test_embeddings_equal_brute_force(spark):
     assert embedding_dedup(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_a_large_group_does_not_hide_missed_links_of_small_ones(monkeypatch):
+    draw, crowd = np.random.default_rng(1), 900
+    centres = np.append(np.zeros(crowd, int), 1 + np.arange(2100) // 2)
+    vectors = draw.normal(size=(1051, 64))[centres] + 0.05 * draw.normal(size=(3000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    class ShortSighted:
+        """Finds the nearest, but with a narrow beam only the query itself outside the large group."""
+
+        def __init__(self, vectors, seed):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            likeness = queries @ self.vectors.T
+            nodes = np.argsort(-likeness, axis=1)[:, :beam]
+            likeness = np.take_along_axis(likeness, nodes, 1)
+            if beam < 48:
+                likeness[nodes[:, 0] >= crowd, 1:] = -np.inf
+            return nodes, likeness
+
+    monkeypatch.setattr(embeddings, "SmallWorld", ShortSighted)
+    found = sum(len(row) for row, _ in near_pairs(vectors, vectors, np.arange(3000), 0.93))
+    assert found == crowd**2 + 2100 * 2
+
+
 def test_word_cache_gives_the_librarys_ids(texts):
     encoder = TextEncoder(tokenizer_file())
     for text in [*texts.values(), "It's I'LL <|endoftext|> x<|startoftext|>y", "é ½ × ª 12", "'s''t"]:

@@ -29,14 +29,18 @@ def _exact(queries: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.n
     return np.nonzero(queries @ vectors.T >= least - _SLACK)
 
 
-def near_pairs(queries: np.ndarray, vectors: np.ndarray, least: float, seed: int = 0):
-    """Batches of (query, vector) places whose likeness is at least ``least`` within float precision."""
+def near_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, least: float, seed: int = 0):
+    """Batches of (query, vector) places whose likeness is at least ``least`` within float precision.
+
+    ``own`` is each query's own place among the vectors, or -1.
+    """
     world, beam = SmallWorld(vectors, seed), 24
     audit = np.sort(np.random.default_rng(seed).permutation(len(queries))[:AUDITED])
-    want = set(zip(*_exact(queries[audit], world.vectors, least), strict=True))
-    place = np.argsort(world.order)
+    asked, want = _exact(queries[audit], vectors, least)
+    other = want != own[audit[asked]]
+    asked, want = asked[other], want[other]
 
-    def found(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def found(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         nodes, likeness = world.search(queries[some], beam)
         hit = likeness >= least - _SLACK
         full = hit.all(1) & (nodes.shape[1] < len(vectors))
@@ -45,16 +49,19 @@ def near_pairs(queries: np.ndarray, vectors: np.ndarray, least: float, seed: int
         if full.any():
             more, whole = _exact(queries[some[full]], vectors, least)
             row, node = np.append(row, some[full][more]), np.append(node, whole)
-        return row, node
+        return row, node, full
 
     while beam < len(vectors):
-        row, node = found(audit)
-        got = set(zip(np.searchsorted(audit, row), place[node], strict=True))
-        if len(got & want) >= LEAST_RECALL * len(want):
+        row, node, full = found(audit)
+        got = np.isin(audit[asked] * len(vectors) + want, row * len(vectors) + node)
+        # Each query counts alike, however many links it has; those compared with the whole shard miss none.
+        links = np.where(full, 0, np.bincount(asked, minlength=len(audit)))
+        judged = links > 0
+        if not judged.any() or (np.bincount(asked, got, len(audit))[judged] / links[judged]).mean() >= LEAST_RECALL:
             break
         beam *= 2
     for at in range(0, len(queries), BATCH):
-        yield found(np.arange(at, min(at + BATCH, len(queries))))
+        yield found(np.arange(at, min(at + BATCH, len(queries))))[:2]
 
 
 def join_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,7 +86,8 @@ def _linked(least: float):
         q, v = np.flatnonzero(asks), np.flatnonzero(indexed)
         group, n = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         single = unit.astype(np.float32)
-        for left, right in near_pairs(single[q], single[v], least) if len(q) and len(v) else ():
+        place = np.where(indexed, np.cumsum(indexed) - 1, -1)
+        for left, right in near_pairs(single[q], single[v], place[q], least) if len(q) and len(v) else ():
             left, right = q[left], v[right]
             good = (left != right) & (np.einsum("pd,pd->p", unit[left], unit[right]) >= least)
             left, right = left[good], right[good]
