@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align_tokenizers
 from tidemark.llm.embedding_dedup import embedding_dedup
 from tidemark.llm.exact_dedup import exact_dedup
 from tidemark.llm.language import fit_languages, label_languages
 from tidemark.llm.merge_dropout import decode_pieces, encode_pieces, piece_file
+from tidemark.llm.merkle import merkle_manifest
 from tidemark.llm.ngram_join import ngram_join
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.sharding import interleave_shards
+from tidemark.llm.token_counts import byte_tokenizer_file, count_tokens
 from tidemark.llm.token_files import read_token_file, write_token_file
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
@@ -20,6 +23,8 @@ from tidemark.session import run_dir
 #: Ids that end a document in token files and in packed sequences.
 FILE_END_ID, PACKED_END_ID = 2, 1
 SHARDS = 40
+#: Tokens that fit the context of a small model.
+CONTEXT_TOKENS = 512
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +91,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus packed into training sequences of 4096 tokens."""
     return pack_documents(documents(spark, data_dir), tokenizer_file(), PACKED_END_ID)
 
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree of the corpus, checked against a copy in which half of the documents lost their line breaks."""
+    stripped = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest(documents(spark, data_dir), stripped)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens and SentencePiece pieces line up, and how common its pairs of ids are."""
+    return align_tokenizers(documents(spark, data_dir), byte_tokenizer_file(), piece_file()).documents
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is too long for a small model's context."""
+    counts = count_tokens(documents(spark, data_dir), byte_tokenizer_file())
+    return counts.select("*", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
