@@ -3,6 +3,9 @@
 A byte-level BPE tokenizer cuts a text into pre-tokens and each of them into pieces by itself.  So pieces
 are counted once for each distinct pre-token of the corpus, these counts are joined to the pre-tokens'
 frequencies in each document, and a document's count is their sum.
+
+The frequencies travel in buckets: all of a pre-token's documents meet in one, a block's share of it is one
+row, and what goes back to the block is a number for each document.
 """
 
 from __future__ import annotations
@@ -13,25 +16,32 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import REMEMBERED_CHARACTERS, binaries, spaced_units, text_blocks, text_slices
+from tidemark.llm.blocks import REMEMBERED_CHARACTERS, spaced_units, text_blocks, text_slices
 from tidemark.llm.tokens import WordCache, byte_characters
-from tidemark.session import run_dir
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 CACHED_UNITS = 200_000
+#: A pre-token in a larger share of a block's documents is counted there, so none fills a bucket alone.
+COMMON = 1 / 64
+#: Documents for which there is one more bucket of pre-tokens, most buckets, and pre-tokens whose counts a task remembers.
+BUCKET_DOCUMENTS = 1 << 15
+MOST_BUCKETS = 1 << 12
+COUNTED_PRETOKENS = 1_000_000
 
 #: Units for which cutting needs no Unicode tables, and how they are cut.
 _PLAIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^ A-Za-zÀ-ÖØ-öø-ÿ0-9]+| +(?! )| +")
 
 _HEADS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())]))
-_ROWS = pa.schema([("block", pa.int64()), ("pretoken", pa.string()), ("times", pa.int64()), ("places", pa.binary()), ("documents", _HEADS)])
+_ROWS = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("pretokens", pa.string()), ("places", pa.binary()),
+                   ("times", pa.binary()), ("documents", _HEADS)])
 
 
 def byte_tokenizer_file(folder: str | None = None) -> str:
@@ -100,53 +110,65 @@ class PreTokens:
         return known, others
 
 
-def _frequencies(path: str):
-    """Of each block: a row with its documents, and rows with a pre-token and those in which it occurs so many times."""
+def _frequencies(path: str, buckets: int):
+    """Of each block: a row with its documents, and one for each bucket of pre-tokens with the places where they occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = _splitter(path)
         for block, doc_ids, texts in text_blocks(batches):
             number: dict[str, int] = {}
-            known, keys, times, sizes = [], array("q"), array("q"), []
-            for text in texts:
-                n, others = splitter.frequencies(text)
-                known.append(n)
+            known, keys, times, sizes = np.zeros(len(texts), np.int64), array("q"), array("q"), []
+            for at, text in enumerate(texts):
+                known[at], others = splitter.frequencies(text)
                 keys.extend([number.setdefault(p, len(number)) for p in others])
                 times.extend(others.values())
                 sizes.append(len(others))
-            heads = [{"doc_id": d, "n_bytes": len(t.encode()), "n_tokens": n} for d, t, n in zip(doc_ids, texts, known, strict=True)]
-            yield pa.RecordBatch.from_pylist([{"block": block, "documents": heads}], _ROWS)
-            key, n, place = np.array(keys, np.int64), np.array(times, np.int64), np.repeat(np.arange(len(texts), dtype="<u2"), sizes)
-            if not len(key):
-                continue
-            order = np.lexsort((n, key))
-            key, n, place = key[order], n[order], place[order]
-            last = np.flatnonzero(np.append((key[1:] != key[:-1]) | (n[1:] != n[:-1]), True))
-            pretokens = pa.array(number, pa.string()).take(pa.array(key[last]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(last), block)), pretokens, pa.array(n[last]), binaries(place, 2 * (last + 1)),
-                                              pa.nulls(len(last), _HEADS)], schema=_ROWS)
+            key, n, place = np.array(keys, np.int64), np.array(times, np.int64), np.repeat(np.arange(len(texts)), sizes)
+            pretokens = np.array(list(number), object)
+            common = np.bincount(key, minlength=len(number)) > COMMON * len(texts)
+            pieces = np.zeros(len(number), np.int64)
+            pieces[common] = [splitter.pieces(p) for p in pretokens[common]]
+            np.add.at(known, place, n * pieces[key])
+            heads = [{"doc_id": d, "n_bytes": len(t.encode()), "n_tokens": k} for d, t, k in zip(doc_ids, texts, known.tolist(), strict=True)]
+            yield pa.RecordBatch.from_pylist([{"block": block, "bucket": block % buckets, "documents": heads}], _ROWS)
+
+            bucket = np.array([crc32(p.encode()) % buckets for p in number], np.int64)
+            bucket[common] = buckets  # counted above
+            order = np.lexsort((key, bucket[key]))
+            key, n, place = key[order], n[order], place[order].astype("<u2")
+            ends = np.searchsorted(bucket[key], np.arange(buckets), "right")
+            for k, (i, j) in enumerate(zip([0, *ends.tolist()], ends.tolist(), strict=False)):
+                if i < j:
+                    found, first = np.unique(key[i:j], return_index=True)
+                    row = {"block": block, "bucket": k, "pretokens": " ".join(pretokens[found]), "places": np.repeat(place[i:j], n[i:j]).tobytes(),
+                           "times": np.add.reduceat(n[i:j], first).astype("<u4").tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], _ROWS)
 
     return run
 
 
-def _pieces(path: str):
+def _joined(path: str):
+    """Count the pieces of each bucket's pre-tokens and give them to the documents in which these occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _splitter(path)
+        pieces = WordCache(_splitter(path).pieces, COUNTED_PRETOKENS)
         for batch in batches:
-            pieces = [splitter.pieces(p) for p in batch["pretoken"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["pretoken"], pa.array(pieces, pa.int64())], ["pretoken", "pieces"])
+            for row in batch.to_pylist():
+                if row["pretokens"] is not None:
+                    counts = np.array([pieces[p] for p in row["pretokens"].split(" ")])
+                    tokens = np.bincount(np.frombuffer(row["places"], "<u2"), np.repeat(counts, np.frombuffer(row["times"], "<u4")))
+                    places = np.flatnonzero(tokens)
+                    row |= {"pretokens": None, "places": places.astype("<u2").tobytes(), "times": tokens[places].astype("<u4").tobytes()}
+                yield pa.RecordBatch.from_pylist([row], _ROWS)
 
     return run
 
 
-def _summed(heads: pa.Table, found: pa.Table) -> pa.Table:
-    """Add what was found to a block's documents."""
-    documents = pa.concat_arrays([c.values for c in heads["documents"].chunks])
-    doc_id, n_bytes, total = documents.flatten()
-    total = total.to_numpy().copy()
-    for batch in found.to_batches():
-        places = batch["places"].to_pylist()
-        tokens = np.repeat(batch["tokens"].to_numpy(), [len(p) // 2 for p in places])
-        np.add.at(total, np.frombuffer(b"".join(places), "<u2"), tokens)
+def _summed(rows: pa.Table) -> pa.Table:
+    """Add what was found for a block to its documents."""
+    documents = pa.concat_arrays([c.drop_null().flatten() for c in rows["documents"].chunks])
+    doc_id, n_bytes, known = documents.flatten()
+    total = known.to_numpy().copy()
+    for places, tokens in zip(rows["places"].drop_null().to_pylist(), rows["times"].drop_null().to_pylist(), strict=True):
+        total[np.frombuffer(places, "<u2")] += np.frombuffer(tokens, "<u4")
     return pa.table({"doc_id": doc_id, "n_bytes": n_bytes, "n_tokens": total})
 
 
@@ -159,13 +181,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored.  A null or empty text has no tokens.
     Repeated rows are counted each, and a null doc_id stays null.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "pretokens")
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .mapInArrow(_frequencies(tokenizer), "block long, pretoken string, times long, places binary, "
-                                          "documents array<struct<doc_id long, n_bytes long, n_tokens long>>")
-     .write.option("compression", "zstd").parquet(folder))
-    frequencies = spark.read.parquet(folder).where("pretoken IS NOT NULL").select("block", "pretoken", "times", "places")
-    pieces = frequencies.select("pretoken").distinct().mapInArrow(_pieces(tokenizer), "pretoken string, pieces long")
-    found = frequencies.join(pieces, "pretoken").select("block", (F.col("times") * F.col("pieces")).alias("tokens"), "places")
-    blocks = spark.read.parquet(folder).where("documents IS NOT NULL").select("block", "documents")
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_summed, "doc_id long, n_bytes long, n_tokens long")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    buckets = min(MOST_BUCKETS, docs.sparkSession.sparkContext.defaultParallelism + docs.count() // BUCKET_DOCUMENTS)
+    columns = ("block long, bucket int, pretokens string, places binary, times binary, "
+               "documents array<struct<doc_id long, n_bytes long, n_tokens long>>")
+    frequencies = docs.mapInArrow(_frequencies(tokenizer, buckets), columns)
+    joined = frequencies.repartitionById(buckets, "bucket").mapInArrow(_joined(tokenizer), columns)
+    return joined.groupBy("block").applyInArrow(_summed, "doc_id long, n_bytes long, n_tokens long")
