@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import log
 from tidemark.functions import coerce as C
 from tidemark.functions.envelope import decode
+from tidemark.operators.parse import changelog_table, parse_dim
 
 
 def _reasons(spark, values):
@@ -54,3 +56,22 @@ def test_wall_clock_in_a_skipped_hour(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert ms == int(dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.timezone.utc).timestamp() * 1000) + 250
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    ("4294967297", 1), ("2147483648", -2147483648), ("12345678901234567890", 0), ('"4294967297"', 0), ('" +12 "', 12), ("4294967297.5", 2147483647),
+    ("-99999999999.5", -2147483648), ('"99999999999.5"', 2147483647), ("7.9", 7), ('"-7.9"', -7), ("1e20", 2147483647), ("true", 1), ("false", 0),
+    ('"true"', 0), ("{}", 0), ("[1]", 0), ('"NaN"', 0), ("null", None)])
+def test_integers_beyond_32_bits(spark, text, expected):
+    assert spark.range(1).select(C.lenient_int(F.try_parse_json(F.lit(text))).alias("n")).first().n == expected
+
+
+def test_numbers_in_text_fields_keep_their_writing(spark):
+    fifty = "12345678901234567890" * 2 + "1234567890"
+    changes = [(1, "user_info", f'{{"after":{{"user_id":1,"username":100234.0,"phone_num":{fifty}}}}}'),
+               (2, "user_info", '{"before":{"user_id":2,"username":7.0},"after":null,"op":5.0}'),
+               (3, "user_info", '{"user_id":3,"username":"8.0","phone_num":true}')]
+    rows = parse_dim(log(spark, changes), keep=["op"]).orderBy("seq").collect()
+    assert [(r.username, r.phone_num, r.op) for r in rows] == [("100234.0", fifty, "c"), ("7.0", None, "5.0"), ("8.0", "true", "c")]
+    provider = changelog_table(log(spark, [(4, "t_provider", '{"before":{"id":1,"name":"old"},"after":{"id":1,"name":3.0}}')])).first()
+    assert provider.name == "3.0"

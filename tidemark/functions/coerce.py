@@ -9,8 +9,9 @@ Conventions shared with common JSON tree readers:
 * text: a string's content exactly; a number or boolean as its JSON text;
   an object or array as the empty string; missing or JSON null as null.
 * integers: fractions truncate toward zero, numeric text is trimmed and
-  parsed, booleans give 1 or 0, anything else gives 0; 64-bit values keep
-  their low 32 bits; values beyond 64 bits count as junk.
+  parsed, booleans give 1 or 0, anything else gives 0.  Beyond 32 bits, a
+  JSON integer keeps its low 32 bits, text of digits gives 0 and a fraction
+  gives the nearest limit; JSON integers beyond 64 bits count as junk.
 * datetimes: a JSON number is epoch milliseconds; text must be exactly
   ``yyyy-MM-dd HH:mm:ss`` naming a real wall-clock time, read in a zone.
 """
@@ -25,6 +26,9 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATETIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 # The most epoch milliseconds that a timestamp in microseconds can hold.
 _MAX_EPOCH_MS = (2**63 - 1) // 1000
+# Numbers that a variant may spell otherwise than the record does.
+_RESPELLED = r"^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|-?Infinity)\z"
+_MIN_INT, _MAX_INT = -(2**31), 2**31 - 1
 # A fraction beyond the digits that the decimal cast keeps would round instead of being cut.
 _LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+\z"
 
@@ -91,16 +95,38 @@ def lenient_long(value: Column) -> Column:
         F.lit(0).cast("bigint")))
 
 
+def _beyond_int(value: Column, whole: Column) -> Column:
+    """A 32-bit integer from a value that isn't one itself; ``whole`` is the value read as a long."""
+    kind = variant_type(value)
+    text = F.when(kind == "STRING", java_trim(F.try_variant_get(value, "$", "string")))
+    number = F.when(text.isNull(), F.try_variant_get(value, "$", "double")).when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    cut = F.coalesce(F.coalesce(_text_to_long(text), whole).cast("double"), number)
+    return (F.when(kind == "BIGINT", wrap_int32(whole))
+            .when(text.rlike(_INT_TEXT), F.coalesce(text.try_cast("int"), F.lit(0)))
+            .when(whole.isNull() & kind.rlike(r"^DECIMAL\([0-9]+,0\)"), 0)
+            .when(cut.isNull(), 0)
+            .otherwise(F.greatest(F.lit(float(_MIN_INT)), F.least(F.lit(float(_MAX_INT)), cut)).cast("int")))
+
+
 def lenient_int(value: Column, default: int | None = None) -> Column:
     """Lenient 32-bit integer; missing or JSON null gives ``default``."""
-    return F.coalesce(wrap_int32(lenient_long(value)), F.lit(default).cast("int"))
+    whole = F.try_variant_get(value, "$", "bigint")
+    return (F.when(~present(value), F.lit(default).cast("int")).when(whole.between(_MIN_INT, _MAX_INT), whole.cast("int"))
+            .otherwise(_beyond_int(value, whole)))
+
 
+def lenient_text(value: Column, written: Column | None = None) -> Column:
+    """Any scalar as its text; containers give ""; missing or JSON null give null.
 
-def lenient_text(value: Column) -> Column:
-    """Any scalar as its text; containers give ""; missing or JSON null give null."""
-    return (F.when(~present(value), F.lit(None).cast("string"))
-            .when(is_object(value) | is_array(value), F.lit(""))
-            .otherwise(F.try_variant_get(value, "$", "string")))
+    A variant keeps a number's value, not how it was written (``7.0`` reads as ``7``).  ``written`` gives
+    the field's text from the record itself and is read only for such numbers.
+    """
+    text = F.try_variant_get(value, "$", "string")
+    found = (F.when(~present(value), F.lit(None).cast("string"))
+             .when(is_object(value) | is_array(value), F.lit("")))
+    if written is not None:
+        found = found.when(text.rlike(_RESPELLED) & ~variant_type(value).isin("STRING", "BIGINT"), F.coalesce(written, text))
+    return found.otherwise(text)
 
 
 def lenient_timestamp(value: Column, t: Column, zone: str = "UTC") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.cache import built_once
-from tidemark.functions.coerce import field, is_object, present, variant_type
+from tidemark.functions.coerce import field, is_object, lenient_text, present, variant_type
 from tidemark.session import prepare
 
 # Reasons a record is unusable, in the order they are tested.
@@ -39,7 +39,15 @@ def op_code(doc: Column) -> Column:
     """The top-level ``op``: a string as is, another scalar as its JSON text, ``c`` when missing or null."""
     op = field(doc, "op")
     return F.when(doc.isNull(), F.lit(None).cast("string")).when(~present(op), "c").otherwise(
-        F.try_variant_get(op, "$", "string"))
+        lenient_text(op, F.from_json("value", "op string")["op"]))
+
+
+def written(name: str) -> Column:
+    """A field of the row image as the record's text writes it, to read numbers that a variant spells otherwise."""
+    record = F.from_json("value", f"after struct<`{name}`: string>, before struct<`{name}`: string>, `{name}` string")
+    source = F.col("image_source")
+    return (F.when(source == "after", record["after"][name]).when(source == "before", record["before"][name])
+            .otherwise(record[name]))
 
 
 @built_once

@@ -23,7 +23,7 @@ from tidemark.session import run_dir
 
 CHILDREN = 3
 #: Levels that a task builds at once, and the nodes under a block of so many levels.
-LEVELS = 9
+LEVELS = 7
 BLOCK_NODES = CHILDREN ** LEVELS
 ROWS_AT_ONCE = 10_000
 

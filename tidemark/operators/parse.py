@@ -11,7 +11,7 @@ from tidemark.functions.cache import built_once
 from tidemark.functions.coerce import (
     lenient_int, lenient_long, lenient_text, lenient_timestamp, strict_key_text,
 )
-from tidemark.functions.envelope import decode, fence, t, usable, v, with_fields
+from tidemark.functions.envelope import decode, fence, t, usable, v, with_fields, written
 from tidemark.schemas import DELETE_MARKER
 
 
@@ -57,8 +57,8 @@ def _dim_columns(zone: str):
 
     return [
         "seq", "key_text", "user_id", deleted.alias("is_deleted"),
-        unless_deleted(lenient_text(v("username"))).alias("username"),
-        unless_deleted(lenient_text(v("phone_num"))).alias("phone_num"),
+        unless_deleted(lenient_text(v("username"), written("username"))).alias("username"),
+        unless_deleted(lenient_text(v("phone_num"), written("phone_num"))).alias("phone_num"),
         unless_deleted(lenient_timestamp(v("login_time"), t("login_time"), zone)).alias("login_time"),
         unless_deleted(lenient_int(v("status"), default=0)).alias("status"),
     ]
@@ -95,7 +95,7 @@ def _fact_columns(zone: str):
         lenient_int(v("price")).alias("price"),
         lenient_timestamp(v("action_time"), t("action_time"), zone).alias("action_time"),
         lenient_int(v("pay_method")).alias("pay_method"),
-        lenient_text(v("remark")).alias("remark"),
+        lenient_text(v("remark"), written("remark")).alias("remark"),
     ]
 
 
@@ -132,5 +132,9 @@ def _provider_row_column():
 def _provider_columns():
     raw_id = F.try_variant_get(v("id"), "$", "bigint")
     id32 = F.when((t("id") == "BIGINT") & raw_id.between(-(2 ** 31), 2 ** 31 - 1), raw_id.cast("int"))
-    return ["seq", "op", id32.alias("id"), lenient_text(v("name")).alias("name"),
-            lenient_text(v("description")).alias("description")]
+    return ["seq", "op", id32.alias("id"), *[lenient_text(v(f), _written_in_row(f)).alias(f) for f in ("name", "description")]]
+
+
+def _written_in_row(name: str):
+    record = F.from_json("value", f"after struct<`{name}`: string>, before struct<`{name}`: string>")
+    return F.when(F.try_variant_get(F.col("_doc"), "$.after", "struct<>").isNotNull(), record["after"][name]).otherwise(record["before"][name])

@@ -125,10 +125,16 @@ def sql_long(field: str, doc: str = "image") -> str:
 
 
 def sql_int(field: str, default: str = "NULL", doc: str = "image") -> str:
-    """Lenient 32-bit integer (low 32 bits of the lenient long) in DuckDB."""
-    x = f"(({sql_long(field, doc)}) & 4294967295)"
-    return (f"coalesce(CAST(CASE WHEN {x} >= 2147483648 THEN {x} - 4294967296 ELSE {x} END AS INTEGER), "
-            f"{default})")
+    """Lenient 32-bit integer in DuckDB: JSON integers keep their low 32 bits, text of digits must fit, fractions are clamped."""
+    p = f"$.{field}"
+    s = f"json_extract_string({doc}, '{p}')"
+    trimmed = f"regexp_replace({s}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    low = f"(({sql_long(field, doc)}) & 4294967295)"
+    wrapped = f"CASE WHEN {low} >= 2147483648 THEN {low} - 4294967296 ELSE {low} END"
+    clamped = f"greatest(-2147483648, least(2147483647, trunc(TRY_CAST({trimmed} AS DOUBLE))))"
+    return (f"coalesce(CAST(CASE WHEN NOT {_sql_present(p, doc)} THEN NULL "
+            f"WHEN json_type({doc}, '{p}') = 'VARCHAR' AND regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({trimmed} AS INTEGER), 0) "
+            f"WHEN json_type({doc}, '{p}') IN ('VARCHAR', 'DOUBLE') THEN CASE WHEN TRY_CAST({trimmed} AS DOUBLE) IS NULL THEN 0 ELSE {clamped} END ELSE {wrapped} END AS INTEGER), {default})")
 
 
 def sql_timestamp(field: str, doc: str = "image") -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import lenient_int, lenient_text, lenient_timestamp
-from tidemark.functions.envelope import decode, t, usable, v, with_fields
+from tidemark.functions.envelope import decode, t, usable, v, with_fields, written
 from tidemark.operators import parse as P
 from tidemark.operators import records as R
 from tidemark.plans import inputs as I
@@ -77,7 +77,7 @@ def normalize_ints(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``username``, ``phone_num`` and ``remark`` read leniently as text."""
     def text(f):
-        return lenient_text(v(f))
+        return lenient_text(v(f), written(f))
     return _per_field(spark, data_dir, {"user_info": [("username", text), ("phone_num", text)],
                                         "recharge_info": [("remark", text)]}, False, "value")
 
