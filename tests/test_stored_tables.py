@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.rows import log
 from tidemark.operators.in_force import Dimension, dimension_changes, in_force
 from tidemark.plans.replicas import effects
+from tidemark.plans.tables import user_dim_merge
 from tidemark.session import run_dir
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.streaming import jobs
@@ -39,6 +42,59 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark):
     assert [tuple(r) for r in table.live().collect()] == [(1, "a", 10)]
 
 
+def test_a_merge_writes_only_the_keys_it_changes(spark):
+    table = KeyedTable(spark, run_dir(spark, "keyed-table"), ["id"], ["name"], compact_after=3)
+    table.merge(spark.range(5000).selectExpr("id", "'first' AS name", "id AS seq", "false AS removed"))
+    before = sorted(map(tuple, table.rows().collect()))
+    for run in range(1, 6):
+        table.merge(spark.createDataFrame([(run, f"run {run}", 10_000 + run, run == 2)], CHANGES), f"{run}")
+        written = spark.read.parquet(f"{table.path}/{table._merges().where(f'run = {run}').first().version}")
+        assert written.count() == 1
+    expected = [(i, f"run {i}" if i != 2 else None, 10_000 + i, i == 2) if 1 <= i <= 5 else r for i, r in enumerate(before)]
+    assert sorted(map(tuple, table.rows().collect())) == expected
+    assert table._merges().where("whole").count() == 2  # the first merge, and the compaction after the fourth
+    table.compact()
+    assert sorted(map(tuple, table.rows().collect())) == expected
+
+
+def test_refreshes_take_in_changes_that_landed_very_late(spark, tmp_path):
+    from tidemark.schemas import TABLES
+
+    def users(changes):
+        return log(spark, [(seq, "user_info", {"op": op, "after": {"user_id": user, "username": name}}) for seq, user, name, op in changes])
+
+    day = 86_400_000_000_000
+    snapshots = {"user_base": [(1, "one", None, None, 0)], "recharge_base": [], "provider_base": [],
+                 "snapshot_points": [(t, d, 100, None) for t, d in (("user_info", "game_billing"), ("recharge_info", "game_billing"), ("t_provider", "supply_hub"))]}
+    for name, rows in snapshots.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/data/{name}.parquet")
+    first, late = [(90 * day, 2, "two", "c"), (91 * day, 1, "new one", "u")], [(1 * day, 3, "late three", "c"), (2 * day, 1, "outdated", "u")]
+    binlog, table = f"{tmp_path}/data/binlog.parquet", f"{tmp_path}/users"
+    users(first).coalesce(1).write.parquet(binlog)
+    assert {r.username for r in user_dim_merge(spark, f"{tmp_path}/data", table).collect()} == {"two", "new one"}
+    users(late).coalesce(1).write.mode("append").parquet(binlog)
+    again = sorted(map(tuple, user_dim_merge(spark, f"{tmp_path}/data", table).collect()))
+    assert again == sorted(map(tuple, user_dim_merge(spark, f"{tmp_path}/data").collect()))
+    assert {r[2] for r in again} == {"two", "new one", "late three"}
+    merges = spark.read.parquet(f"{table}/merges").count()
+    user_dim_merge(spark, f"{tmp_path}/data", table)  # nothing new has landed
+    assert spark.read.parquet(f"{table}/merges").count() == merges == 2
+
+
+def test_one_key_at_widely_spaced_positions_spreads_over_tasks(spark):
+    spaced = "id * 10000000000 AS seq"
+    states = spark.range(0, 4000, 2).selectExpr("'hot' AS key", spaced, "id AS name")
+    rows = spark.range(1, 4000, 2).selectExpr("'hot' AS key", spaced)
+    met = in_force(rows, states, ["key"], ranges=8)
+    assert met.where("state.name * 10000000000 = seq - 10000000000").count() == 2000
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in in_force(rows, states, ["key"], ranges=8).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 2 and max(sizes) < 1500
+
+
 def test_effects_count_what_changes_did(spark):
     table = keyed(spark)
     table.merge(spark.createDataFrame([(1, "a", 10, False), (2, "b", 30, False), (4, None, 9, True)], CHANGES))
@@ -53,8 +109,8 @@ def test_state_in_force_is_the_same_in_ranges_of_any_size(spark):
     rows = spark.createDataFrame([("k", s) for s in (1, 3, 4, 10, 39, 41)] + [("j", 6), ("none", 7)], "key string, seq long")
     expected = {("k", 1, None), ("k", 3, None), ("k", 4, "v3"), ("k", 10, "v9"), ("k", 39, "v9"), ("k", 41, "v40"),
                 ("j", 6, "w"), ("none", 7, None)}
-    for positions in (1, 5, 1000):
-        met = in_force(rows, states, ["key"], range_positions=positions)
+    for ranges in (1, 3, 20):
+        met = in_force(rows, states, ["key"], ranges=ranges)
         assert {(r.key, r.seq, r.state and r.state.name) for r in met.collect()} == expected
 
 

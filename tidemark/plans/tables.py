@@ -25,9 +25,6 @@ from tidemark.sources.tables import Tables
 USER_FIELDS = ["user_id", "username", "phone_num", "login_time", "status"]
 FACT_FIELDS = ["user_id", "price", "action_time", "pay_method", "remark"]
 
-# How far back records may land late: positions that each refresh of a stored table reads again.
-REREAD_POSITIONS = 1_000_000
-
 # Point in time of the user table reported by user_state_as_of.
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -103,34 +100,37 @@ def merged_providers(tb: Tables) -> DataFrame:
     return PROVIDERS.merged(tb)
 
 
-def refresh(tb: Tables, replica: Replica, path: str, reread_positions: int = REREAD_POSITIONS) -> KeyedTable:
+def refresh(tb: Tables, replica: Replica, path: str) -> KeyedTable:
     """Bring the stored copy under ``path`` up to date: from the snapshot at first, then from where it stands.
 
-    A later run reads only changes after the last applied position, and ``reread_positions`` before it for
-    records that landed late; applying a change again does nothing.
+    A later run reads only log files that no earlier one has read, whatever their positions, so records that
+    landed late are not missed.  Landed files don't change; if one is read twice, nothing changes either.
     """
     stored = KeyedTable(tb.spark, path, [replica.key], replica.fields)
-    since = stored.last_seq()
-    if since is None:
-        stored.merge(replica.base(tb).unionByName(replica.later(tb)))
-    else:
-        stored.merge(replica.later(tb, F.col("seq") > F.lit(since - reread_positions)))
+    files = stored.unread(tb.binlog.inputFiles())
+    if stored.last_seq() is None:
+        stored.merge(replica.base(tb).unionByName(replica.later(tb)), files=files)
+    elif files:
+        stored.merge(replica.later(tb.landed(files)), files=files)
     return stored
 
 
-def user_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current user table, merged into a stored copy with the last applied position per key."""
-    return refresh(Tables(spark, data_dir), USERS, run_dir(spark, "user-table")).live()
+def user_dim_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current user table with the last applied position per key.
+
+    It is stored under ``table_dir``, where a rerun goes on from the last one (default: a new folder).
+    """
+    return refresh(Tables(spark, data_dir), USERS, table_dir or run_dir(spark, "user-table")).live()
 
 
-def recharge_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current recharge table: snapshot plus inserts, updates and deletes, merged into a stored copy."""
-    return refresh(Tables(spark, data_dir), RECHARGES, run_dir(spark, "recharge-table")).live()
+def recharge_table_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current recharge table: snapshot plus inserts, updates and deletes, stored like the user table."""
+    return refresh(Tables(spark, data_dir), RECHARGES, table_dir or run_dir(spark, "recharge-table")).live()
 
 
-def provider_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current provider table: snapshot plus changes by id, merged into a stored copy."""
-    return refresh(Tables(spark, data_dir), PROVIDERS, run_dir(spark, "provider-table")).live()
+def provider_table_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current provider table: snapshot plus changes by id, stored like the user table."""
+    return refresh(Tables(spark, data_dir), PROVIDERS, table_dir or run_dir(spark, "provider-table")).live()
 
 
 def user_state_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ class Tables:
         self.spark = prepare(spark)
         self.data_dir = data_dir
 
+    def landed(self, files: Sequence[str]) -> Tables:
+        """The same tables with only these files of the change log."""
+        only = Tables(self.spark, self.data_dir)
+        only.binlog = self.spark.read.schema(schemas.BINLOG).parquet(*files)
+        return only
+
     def path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
