@@ -156,16 +156,17 @@ def test_a_large_group_does_not_hide_missed_links_of_small_ones(monkeypatch):
     assert found == crowd**2 + 2100 * 2
 
 
-def test_word_cache_gives_the_librarys_ids(texts):
+def test_ids_are_the_librarys(texts):
     encoder = TextEncoder(tokenizer_file())
-    for text in [*texts.values(), "It's I'LL <|endoftext|> x<|startoftext|>y", "é ½ × ª 12", "'s''t"]:
+    for text in [*texts.values(), "It's I'LL <|endoftext|> x<|startoftext|>y", "é ½ × ª 12", "'s''t", "a\x00b \x1c\x85c", "naïve’s e\u0301 İŞ ΑΣ",
+                 "没有空格的长句子" * 5000, "x" * 50_000, "é!" * 3000 + " " * 3000 + "end"]:
         assert list(array("I", encoder.encode(text))) == encoder.whole.encode(text, add_special_tokens=False).ids
 
 
 def test_token_file_round_trip(spark, docs, texts):
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], np.uint32)
-    for (control, data), part in zip(pack(ranks, np.array([3, 0, 5])), (ranks[:3], ranks[:0], ranks[3:]), strict=True):
-        assert unpack(control, data, len(part)).tolist() == part.tolist()
+    control, data = map(b"".join, zip(*pack(ranks, np.array([3, 0, 5])), strict=True))
+    assert unpack(control, data, np.array([3, 0, 5])).tolist() == ranks.tolist()
     encoder, folder = TextEncoder(tokenizer_file()), run_dir(spark, "test-tokens")
     write_token_file(docs, folder, tokenizer_file(), 2)
     found, start = sorted(read_token_file(spark, folder).collect(), key=lambda r: r.start), 0

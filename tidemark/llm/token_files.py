@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import binaries
 from tidemark.llm.tokens import TEXTS_AT_ONCE, encoded, vocabulary_size
 from tidemark.session import run_dir
 
@@ -39,34 +40,32 @@ def pack(ranks: np.ndarray, sizes: np.ndarray) -> list[tuple[bytes, bytes]]:
     return [(control[c:d], data[e:f]) for c, d, e, f in zip(control_end[:-1].tolist(), control_end[1:].tolist(), data_end[:-1], data_end[1:], strict=True)]
 
 
-def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks that ``pack`` wrote."""
-    length = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    out = np.zeros((n, 4), np.uint8)
+def unpack(control: bytes, data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The ranks that ``pack`` wrote for documents of these ``sizes``, whose bytes follow each other."""
+    quads = -(-sizes // 4)
+    length = LENGTHS[np.frombuffer(control, np.uint8)].ravel()
+    place = np.arange(len(length)) - np.repeat(4 * (np.cumsum(quads) - quads), 4 * quads)
+    length = length[place < np.repeat(sizes, 4 * quads)]  # a document's last control byte may have room to spare
+    out = np.zeros((len(length), 4), np.uint8)
     out[np.arange(4) < length[:, None]] = np.frombuffer(data, np.uint8)
     return out.view("<u4").ravel()
 
 
-def _tokenised(path: str, end_id: int, kind: str):
+def _tokenised(path: str, end_id: int, kind: str, size: int):
+    """Documents with their ids and, after a task's last one, how often it met each id."""
     end = int(end_id).to_bytes(4, "little")
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("id", pa.int64()), ("n", pa.int64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in encoded(batches, path):
-            ids = [np.frombuffer(t + end, "<u4").astype(kind).tobytes() for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return run
-
-
-def _counts(size: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                ids = np.frombuffer(b"".join(batch["ids"].slice(at, TEXTS_AT_ONCE).to_pylist()), kind)
-                total += np.bincount(ids, minlength=size)
+        for doc_ids, texts in encoded(batches, path):
+            ids = np.frombuffer(b"".join([t + end for t in texts]), "<u4").astype(kind)
+            total += np.bincount(ids, minlength=size)
+            ends = np.cumsum([len(t) // 4 + 1 for t in texts]) * ids.itemsize
+            none = pa.nulls(len(texts), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), binaries(ids, ends), none, none], schema=schema)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), pa.array(used), pa.array(total[used])], schema=schema)
 
     return run
 
@@ -103,9 +102,10 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     kind = "<u2" if size <= 1 << 16 else "<u4"
     plain = run_dir(spark, "token-ids")  # texts are tokenised once, for the counts and for the file
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .mapInArrow(_tokenised(tokenizer, end_id, kind), "doc_id long, ids binary").write.option("compression", "zstd").parquet(plain))
-    tokenised = spark.read.parquet(plain)
-    counts = tokenised.select("ids").mapInArrow(_counts(size, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+     .mapInArrow(_tokenised(tokenizer, end_id, kind, size), "doc_id long, ids binary, id long, n long")
+     .write.option("compression", "zstd").parquet(plain))
+    tokenised = spark.read.parquet(plain).where("ids IS NOT NULL").select("doc_id", "ids")
+    counts = spark.read.parquet(plain).where("id IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n"))
     ids = [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]  # at most the vocabulary
     spark.createDataFrame([(i, r) for r, i in enumerate(ids)], "id long, rank long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(size, np.uint32)
@@ -124,10 +124,12 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.select(["doc_id", "part", "place", "n_tokens"])
-            texts = [shared.value[unpack(c.as_py(), d.as_py(), n.as_py())].tobytes()
-                     for c, d, n in zip(batch["control"], batch["data"], batch["n_tokens"], strict=True)]
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.binary())], [*kept.schema.names, "ids"])
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                sizes = some["n_tokens"].to_numpy()
+                ids = shared.value[unpack(b"".join(some["control"].to_pylist()), b"".join(some["data"].to_pylist()), sizes)]
+                kept = some.select(["doc_id", "part", "place", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, binaries(ids, 4 * np.cumsum(sizes))], [*kept.schema.names, "ids"])
 
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("held"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

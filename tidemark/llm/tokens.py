@@ -1,7 +1,7 @@
-"""Token ids of whole texts from a ``tokenizers`` BPE file, with a cache of words.
+"""Token ids of whole texts from a ``tokenizers`` BPE file.
 
 The vocabulary's splitting rules never join characters across white space, so a text's ids are its
-words' ids in a row.  Words repeat, so most are looked up; the rest go through the library.
+words' ids in a row, and only words with rare characters have to go through the slower library.
 """
 
 from __future__ import annotations
@@ -13,16 +13,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
+from tidemark.llm.blocks import text_slices
+
 WORD_BPE_FILE = "word_bpe_49k.json"
-#: White-space-separated words, and lower-case runs within them, remembered in each of two generations;
-#: about 200 bytes each.  Text repeats its words' stems more than the words with their punctuation.
-CACHED_WORDS = 150_000
-CACHED_PIECES = 500_000
 TEXTS_AT_ONCE = 256
 
-#: Words for which normalising is only lower-casing and splitting needs no Unicode tables.
-_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
-_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Words with a character for which normalising or splitting needs Unicode tables.
+_RARE_WORD = re.compile("(?<![^\\t\\n\\r ])[!-~À-ÖØ-öø-ÿ]*+[^\\t\\n\\r -~À-ÖØ-öø-ÿ][^\\t\\n\\r ]*")
+_COMMON = re.compile("[\\t\\n\\r -~À-ÖØ-öø-ÿ]*")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\t\\n\\r a-zß-öø-ÿ0-9]+")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -62,29 +61,46 @@ class WordCache(dict):
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, exactly as the library does without special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, exactly as the library does without special tokens.
+
+    Words of common characters are cut here and merged by a faster library, each piece with a line break as
+    the sign of its end.  Its ranks are the ids, which are in the order in which this vocabulary merges.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        self.model = self.whole.model
-        self.characters = dict(enumerate(byte_characters()))
-        self.pieces = WordCache(self._piece, CACHED_PIECES)
-        self.words = WordCache(self._word, CACHED_WORDS)
+        byte_of = {c: k for k, c in enumerate(byte_characters())}
+        ranks = {bytes(byte_of[c] for c in token.removesuffix("</w>")) + b"\n" * token.endswith("</w>"): i
+                 for token, i in self.whole.get_vocab(with_added_tokens=False).items() if not token.startswith("<|")}
+        self.fast = Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
 
-    def _piece(self, piece: str) -> bytes:
-        shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
-        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+    def _common(self, text: str) -> bytes:
+        pieces = _PIECES.findall(text.lower())
+        return self.fast.encode_to_numpy("\n".join([*pieces, ""]), disallowed_special=()).astype("<u4").tobytes() if pieces else b""
 
-    def _word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and "<|" not in word:
-            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower())))
-        return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+    def _by_library(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        if not text:
+            return b""
+        if "<|" in text:  # perhaps a special token
+            return self._by_library(text)
+        found = []
+        for part in text_slices(text):
+            if _COMMON.fullmatch(part):
+                found.append(self._common(part))
+                continue
+            at = 0
+            for word in _RARE_WORD.finditer(part):
+                found += [self._common(part[at:word.start()]), self._by_library(word.group())]
+                at = word.end()
+            found.append(self._common(part[at:]))
+        return b"".join(found)
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[list[int], list[bytes]]]:
