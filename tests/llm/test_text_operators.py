@@ -279,3 +279,20 @@ def test_lockstep_viterbi_equals_one_text_at_a_time():
             ways = [max(([*w, k] for w in ways), key=value) for k in range(3)]
         if ways:
             assert value(path[a:b].tolist()) == pytest.approx(max(map(value, ways)), abs=1e-4)
+
+
+def test_more_languages_than_a_byte_numbers():
+    scores = np.zeros((4, 200), np.float32)
+    scores[:, 150] = 1
+    assert best_paths(scores, np.array([0, 4]), 1.0).tolist() == [150] * 4
+
+
+def test_length_alone_is_not_toxic(spark):
+    # Made-up sentences; "zark" stands for an insult.
+    good, bad = "The ship left the old harbour early. ", "You zark of a sailor. "
+    texts = [(i, good * (1 + i % 9) + (bad if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    long = spark.createDataFrame([(1, good * 20_000), (2, good * 20_000 + bad), (3, None)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(long, model).collect()}
+    assert scores[1] < 0.5 <= scores[2] and scores[3] == 0

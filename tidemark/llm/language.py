@@ -118,10 +118,10 @@ def best_paths(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
     start, sizes = first[:-1][order], sizes[order]
     steps = int(sizes[0]) if len(sizes) else 0
     running = np.searchsorted(-sizes, -np.arange(steps), "left")
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     if scores.shape[1] == 1:
         return path
-    came = np.zeros(len(scores), np.int8)
+    came = np.zeros(len(scores), np.int16)
     switched = np.zeros(scores.shape, bool)
     total = scores[start[sizes > 0]]
     for t in range(1, steps):
@@ -187,7 +187,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc
     """One row per document: its id, lang_pred, score and spans (language, first word, words).
 
     ``lang_pred`` is the language of most words and ``score`` their share.  A text that is null or has no
-    letter is ``und`` with score 0.  Other columns are ignored.
+    letter is ``und`` with score 0.  Other columns are ignored.  Repeated rows are labelled each; of languages
+    with equally many words, the first by name counts.
     """
     schema = StructType().add("id", docs.schema[id_column].dataType).add("lang_pred", "string").add("score", "double").add("spans", _SPANS)
     return (docs.select(F.col(id_column).alias("id"), F.col("text").cast("string"))

@@ -37,7 +37,7 @@ COUNTED_PRETOKENS = 1_000_000
 
 #: Units for which cutting needs no Unicode tables, and how they are cut.
 _PLAIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^ A-Za-zÀ-ÖØ-öø-ÿ0-9]+| +(?! )| +")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^ A-Za-zÀ-ÖØ-öø-ÿ0-9]+| +(?![^ ])| +")
 
 _HEADS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())]))
 _ROWS = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("pretokens", pa.string()), ("places", pa.binary()),

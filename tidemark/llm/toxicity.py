@@ -94,7 +94,7 @@ def _fit(rows: list, n_words: int, steps: int = 400) -> tuple[np.ndarray, float]
     word = np.array([w for r in rows for w in r.word], np.int64)
     lit, sentence = np.unique(key, return_inverse=True)
     doc_of = lit >> 32
-    dark = total - np.bincount(doc_of, minlength=len(rows))  # sentences without any model word
+    dark = (total > 0).astype(float)  # the background counts once per document, so length alone is not toxic
     theta, mean, square = np.append(np.full(n_words, 1.0), -6.0), 0.0, 0.0
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(theta[-1] + np.bincount(sentence, theta[word], len(lit)), -30, 30)))
@@ -135,7 +135,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINI
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id") -> DataFrame:
     """One row per document: its id, score (0 to 1) and the sentences that alone are likelier toxic than not.
 
-    Other columns are ignored.  A null or empty text scores 0 and has no sentences.
+    Other columns are ignored.  A null or empty text scores 0 and has no sentences.  Repeated rows are scored
+    each.  Sentences without a model word add nothing, however many a text has.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = 1 / (1 + np.exp(-model.bias))
@@ -146,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
                 p = 1 / (1 + np.exp(-np.clip(model.bias + np.bincount(inverse, model.weights[hits.word], len(lit)), -30, 30)))
                 of = np.searchsorted(hits.bounds, lit, "right") - 1
                 n = end - row
-                clean = ((np.diff(hits.bounds) - np.bincount(of, minlength=n)) * np.log1p(-base)
+                clean = ((np.diff(hits.bounds) > 0) * np.log1p(-base)
                          + np.bincount(of, np.log1p(-np.minimum(p, 1 - 1e-12)), n))
                 found: list[list[str]] = [[] for _ in range(n)]
                 for k in np.flatnonzero(p >= 0.5):
