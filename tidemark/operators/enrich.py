@@ -134,10 +134,15 @@ def enrich_latest(facts: DataFrame, dims: DataFrame, delete_marker: str | None =
     by ``seq`` before the join: after it they would bind the join's partitions
     together and keep a hot key whole.  Output columns: :data:`ENRICHED_COLUMNS`.
     """
+    return look_up(facts.dropDuplicates(["seq"]), dims, delete_marker)
+
+
+def look_up(facts: DataFrame, dims: DataFrame, delete_marker: str | None = DELETE_MARKER) -> DataFrame:
+    """:func:`enrich_latest` for facts that are there once, such as a snapshot's, which share one ``seq``."""
     state = dim_state(dims, delete_marker).select(
         F.col("key_text").alias("_key"), "username", "phone_num", "login_time", "status",
         F.lit(True).alias("_hit"))
-    keyed = facts.dropDuplicates(["seq"]).withColumn("_key", F.col("user_id").cast("string"))
+    keyed = facts.withColumn("_key", F.col("user_id").cast("string"))
     joined = keyed.join(state, "_key", "left")
     return joined.select(
         "seq", "id", "op", "user_id", "price", "action_time", "pay_method", "remark",

@@ -57,7 +57,7 @@ def enriched_records_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_inputs(tb: Tables, decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Facts and user changes of the backfill: snapshots as ``r`` changes, then the log after them.
+    """The log's facts after the recharge snapshot, and all user changes: the snapshot as ``r`` changes, then the log.
 
     ``decoded`` may hold the user and recharge changes already decoded, so a
     job that also quarantines rejects parses each record once.
@@ -71,8 +71,21 @@ def backfill_inputs(tb: Tables, decoded: DataFrame | None = None) -> tuple[DataF
         log_facts = P.fact_key_filter(P.parse_fact(decoded.where(F.col("source_table") == RECHARGE_INFO.table),
                                                    decoded=True))
     dims = I.snapshot_dims(tb, p_user).unionByName(log_dims.where(F.col("seq") > F.lit(p_user)))
-    facts = I.snapshot_facts(tb, p_fact).unionByName(log_facts.where(F.col("seq") > F.lit(p_fact)))
-    return facts, dims
+    return log_facts.where(F.col("seq") > F.lit(p_fact)), dims
+
+
+def enriched_snapshot(tb: Tables) -> DataFrame:
+    """The snapshot's recharges with the users known at its position.
+
+    They all share one position, so this is a lookup, whose hot users a join can split, and no ordered walk.
+    """
+    pos = I.positions(tb)
+    p_user, p_fact = pos[USER_INFO.table], pos[RECHARGE_INFO.table]
+    dims = I.snapshot_dims(tb, p_user).where(F.lit(p_user <= p_fact))
+    if p_user < p_fact:
+        dims = dims.unionByName(I.dims(tb, where=F.col("seq").between(p_user + 1, p_fact)))
+    facts = P.fact_key_filter(I.snapshot_facts(tb, p_fact)).dropDuplicates(["id"])
+    return E.look_up(facts, dims)
 
 
 def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +97,7 @@ def backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tb = Tables(spark, data_dir)
     facts, dims = backfill_inputs(tb)
-    enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb))
+    enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb)).unionByName(enriched_snapshot(tb))
     return R.json_records(enriched, keep=("seq", "id", "op", "dim_hit"))
 
 
@@ -106,7 +119,7 @@ def recharge_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFram
     try:
         quarantine(change_dedup(decoded.where(F.col("rejected"))), f"{out}/quarantine")
         facts, dims = backfill_inputs(tb, decoded)
-        enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb))
+        enriched = E.enrich_asof(facts, dims, hot=I.hot_users(tb)).unionByName(enriched_snapshot(tb))
         append_records(R.json_records(enriched, keep=("seq", "id", "op", "dim_hit")), f"{out}/records")
     finally:
         decoded.unpersist()

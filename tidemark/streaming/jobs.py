@@ -22,18 +22,25 @@ from tidemark.functions.envelope import decode
 from tidemark.functions.time import utc_hour
 from tidemark.operators import parse as P
 from tidemark.operators import records as R
+from tidemark.plans.enrichment import enriched_snapshot
+from tidemark.plans.inputs import snapshot_dims
 from tidemark.plans.mirror import PROVIDER_VALUE_SCHEMA, mirror_records
-from tidemark.schemas import T_PROVIDER, USER_INFO
+from tidemark.schemas import RECHARGE_INFO, T_PROVIDER, USER_INFO
 from tidemark.sinks.files import QUARANTINE_COLUMNS, write_topic
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.upsert import in_key_order
 from tidemark.sources.select import only_table
+from tidemark.sources.snapshot import snapshot_positions
+from tidemark.sources.tables import Tables
 from tidemark.streaming import enrich as SE
 from tidemark.streaming.runner import (
     first_copies, read_batches, read_change_stream, run_available, run_every, to_batch_folders,
 )
 
 
+#: The folder number of what a stream publishes before its first micro-batch.
+SNAPSHOT_BATCH = -1
+
 Source = str | DataFrame
 Sink = str | Callable[[DataFrame, int], None]
 
@@ -80,6 +87,44 @@ def run_recharge_enrichment_stream(spark: SparkSession, source: Source, sink: Si
     _run(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_quarantine")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_recharge_enrichment_live(tb: Tables, source: Source, sink: str, quarantine: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = None, every: str | None = None):
+    """Publish enriched recharges from both snapshots on: the snapshot's recharges first, then those of the log.
+
+    The users of the snapshot are the stream's first state, so a recharge finds them without any change of
+    theirs in the log.  Log changes up to a table's snapshot position are left out.  A restart on the same
+    checkpoint goes on in the log and doesn't read the snapshots again.  Unusable records go to ``quarantine``.
+    """
+    spark = tb.spark
+    positions = snapshot_positions(tb.snapshot_points)
+    after = [(F.col("source_db") == t.database) & (F.col("source_table") == t.table) & (F.col("seq") > positions[(t.database, t.table)])
+             for t in (USER_INFO, RECHARGE_INFO)]
+    changes = read_change_stream(spark, source, max_files_per_trigger).where(after[0] | after[1])
+    dims = snapshot_dims(tb, positions[(USER_INFO.database, USER_INFO.table)])
+    started = KeyedTable(spark, f"{sink}/started", ["table"], ["rows"])
+    if started.has_run("snapshot"):
+        dims = dims.limit(0)
+    else:
+        to_batch_folders(sink)(SE.enriched_records(enriched_snapshot(tb)), SNAPSHOT_BATCH)
+        started.merge(spark.createDataFrame([(RECHARGE_INFO.table, None, 0, False)], "table string, rows long, seq long, removed boolean"), "snapshot")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    try:
+        query = _run(SE.enriched_records(SE.enrich_changes_from(changes, dims)), sink, f"{checkpoint}/records", "recharge_live", every=every)
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    rejects = decode(changes).where(F.col("rejected")).select(*QUARANTINE_COLUMNS)
+    return query, _run(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_live_quarantine", every=every)
+
+
+def read_live_records(spark: SparkSession, sink: str) -> DataFrame:
+    """Published records, each once: those of the snapshot share a position and differ by id."""
+    return read_batches(spark, sink).drop("batch").dropDuplicates(["seq", "id"])
+
+
 def run_provider_mirror_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
                                max_files_per_trigger: int | None = None, every: str | None = None):
     """Provider changes as keyed upsert records, written in per-key ``seq`` order within each batch."""
