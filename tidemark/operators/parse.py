@@ -104,6 +104,11 @@ def fact_key_filter(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("user_id").isNotNull())
 
 
+def changed_rows(changes: DataFrame) -> DataFrame:
+    """Decoded changes with their row as ``_row``: ``after`` if it is an object, else ``before``; others are dropped."""
+    return fence(usable(decode(changes)).select("*", _row_column())).where(F.col("_row").isNotNull())
+
+
 def changelog_table(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Provider changes as a typed changelog: ``seq, op, id, name, description``.
 
@@ -112,14 +117,12 @@ def changelog_table(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     row's id when it is a JSON integer within 32 bits, else null.  Declared
     text lengths are not enforced and the key is not unique.
     """
-    decoded = usable(decode(changes))
-    rows = fence(decoded.select("*", _provider_row_column())).where(F.col("_row").isNotNull())
-    typed = with_fields(rows, ["id", "name", "description"], typed=["id"], source="_row")
+    typed = with_fields(changed_rows(changes), ["id", "name", "description"], typed=["id"], source="_row")
     return typed.select(*_provider_columns(), *keep)
 
 
 @built_once
-def _provider_row_column():
+def _row_column():
     doc = F.col("_doc")
     after = F.try_variant_get(doc, "$.after", "variant")
     before = F.try_variant_get(doc, "$.before", "variant")
@@ -132,9 +135,10 @@ def _provider_row_column():
 def _provider_columns():
     raw_id = F.try_variant_get(v("id"), "$", "bigint")
     id32 = F.when((t("id") == "BIGINT") & raw_id.between(-(2 ** 31), 2 ** 31 - 1), raw_id.cast("int"))
-    return ["seq", "op", id32.alias("id"), *[lenient_text(v(f), _written_in_row(f)).alias(f) for f in ("name", "description")]]
+    return ["seq", "op", id32.alias("id"), *[lenient_text(v(f), written_in_row(f)).alias(f) for f in ("name", "description")]]
 
 
-def _written_in_row(name: str):
+def written_in_row(name: str):
+    """A field of ``_row`` as the record's text writes it."""
     record = F.from_json("value", f"after struct<`{name}`: string>, before struct<`{name}`: string>")
     return F.when(F.try_variant_get(F.col("_doc"), "$.after", "struct<>").isNotNull(), record["after"][name]).otherwise(record["before"][name])

@@ -131,6 +131,17 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+SNAPSHOT_RANGES = 16
+
+
+def snapshot_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key ranges of about equal row counts for each snapshot, to read it in parallel."""
+    tb = Tables(spark, data_dir)
+    parts = [SN.key_ranges(base, table.key, SNAPSHOT_RANGES).select(F.lit(table.table).alias("source_table"), "*")
+             for table, base in ((USER_INFO, tb.user_base), (RECHARGE_INFO, tb.recharge_base), (T_PROVIDER, tb.provider_base))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def initial_startup(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and recharge snapshots, then only their log changes after the snapshot."""
     tb = Tables(spark, data_dir)

@@ -163,6 +163,19 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "pay_method", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+
+def payer_cohorts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer retention: per month of a user's first recharge and month of later ones, how many recharged and for how much."""
+    live = merged_recharges(Tables(spark, data_dir)).where("user_id IS NOT NULL AND action_time IS NOT NULL")
+    months = live.groupBy("user_id", F.trunc(utc_date(F.col("action_time")), "month").alias("recharge_month")).agg(
+        F.count("*").alias("recharges"), F.sum("price").alias("price_sum"))
+    first = months.groupBy("user_id").agg(F.min("recharge_month").alias("cohort_month"))
+    cohorts = months.join(first, "user_id").groupBy("cohort_month", "recharge_month").agg(
+        F.count("*").alias("payers"), F.sum("recharges").alias("recharges"), F.sum("price_sum").alias("price_sum"))
+    users = F.max(F.when(F.col("recharge_month") == F.col("cohort_month"), F.col("payers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "recharge_month", users.alias("cohort_users"), "payers", "recharges", "price_sum")
+
+
 # Reference SQL (DuckDB) for the jobs above; see tidemark.plans.inputs.change_views_sql.
 LATE_FACT_REPORT_SQL = I.change_views_sql("""
 SELECT seq, id, user_id, action_time, committed_at,
@@ -241,3 +254,14 @@ moves AS (
   FROM facts_all WHERE id IS NOT NULL AND seq > (SELECT position FROM positions WHERE source_table = 'recharge_info')
   UNION ALL SELECT DISTINCT ON (id) id, seq, false, coalesce(price, 0), NULL FROM snapshot_recharges)
 """)
+
+PAYER_COHORTS_MONTHLY_SQL = I.change_views_sql("""
+SELECT cohort_month, recharge_month, any_value(cohort_users) AS cohort_users, count(DISTINCT user_id) AS payers, count(*) AS recharges,
+  CAST(sum(price) AS BIGINT) AS price_sum
+FROM paid JOIN (SELECT user_id, min(recharge_month) AS cohort_month, count(*) OVER (PARTITION BY min(recharge_month)) AS cohort_users
+                FROM paid GROUP BY user_id) USING (user_id)
+GROUP BY cohort_month, recharge_month
+""", extra_views="""
+paid AS (SELECT user_id, price, CAST(date_trunc('month', action_time AT TIME ZONE 'UTC') AS DATE) AS recharge_month
+         FROM merged_recharges WHERE user_id IS NOT NULL AND action_time IS NOT NULL)
+""")

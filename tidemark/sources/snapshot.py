@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +53,31 @@ def snapshot_scan(base: DataFrame, table: SourceTable, position: int) -> DataFra
         .alias("value"))
 
 
+def key_bounds(base: DataFrame, key: str, ranges: int) -> list[int]:
+    """Keys that cut a table into at most ``ranges`` ranges of about equally many rows, however uneven the keys lie."""
+    cuts = [k / ranges for k in range(1, ranges)]
+    found = base.select(F.percentile_approx(F.col(key).cast("bigint"), cuts, 10_000)).first()[0]
+    return sorted(set(found or []))
+
+
+def range_predicates(key: str, bounds: Sequence[int]) -> list[str]:
+    """A condition for each range between the bounds, to pass to a parallel JDBC read; every key meets exactly one."""
+    if not bounds:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in itertools.pairwise(bounds)]
+    return [f"{key} < {bounds[0]}", *inner, f"{key} >= {bounds[-1]}"]
+
+
+def key_ranges(base: DataFrame, key: str, ranges: int) -> DataFrame:
+    """The ranges with their rows: range_no (from 1), lower_key (inclusive), upper_key (exclusive) and row_count."""
+    bounds = key_bounds(base, key, ranges)
+    cut = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    counts = base.groupBy((F.size(F.filter(cut, lambda b: b <= F.col(key))) + 1).alias("range_no")).count()
+    listed = [(k + 1, low, high) for k, (low, high) in enumerate(itertools.pairwise([None, *bounds, None]))]
+    return (base.sparkSession.createDataFrame(listed, "range_no int, lower_key long, upper_key long").join(counts, "range_no", "left")
+            .select("range_no", "lower_key", "upper_key", F.coalesce("count", F.lit(0)).cast("long").alias("row_count")))
+
+
 def log_after(binlog: DataFrame, table: SourceTable, position: int) -> DataFrame:
     """Distinct log changes of one table after its snapshot position."""
     return change_dedup(only_table(binlog, table).where(F.col("seq") > F.lit(position)))
@@ -77,5 +105,5 @@ def earliest_replay(binlog: DataFrame, table: SourceTable = T_PROVIDER) -> DataF
     return change_dedup(only_table(binlog, table)).select("seq", "msg_key", "value", "committed_at")
 
 
-__all__ = ["snapshot_positions", "typed_snapshot_rows", "snapshot_scan", "log_after", "initial_startup",
+__all__ = ["key_bounds", "key_ranges", "range_predicates", "snapshot_positions", "typed_snapshot_rows", "snapshot_scan", "log_after", "initial_startup",
            "earliest_replay"]

@@ -54,15 +54,19 @@ class Tables:
         return read_table(self.spark, self.data_dir, "snapshot_points")
 
 
-def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
-                       partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, key: str, lower: int = 0, upper: int = 0, partitions: int = 1,
+                       properties: dict[str, str] | None = None, predicates: list[str] | None = None) -> DataFrame:
     """Snapshot a source table over JDBC in ``partitions`` parallel key ranges.
 
     Each task reads one range of the integer primary key ``key`` between
     ``lower`` and ``upper``, so a large table is copied in parallel without
     one connection reading it all.  Needs the database's JDBC driver on the
     classpath; the result feeds :func:`tidemark.sources.snapshot.snapshot_scan`.
+    Where keys lie unevenly, give ``predicates`` instead, one for each task, such as
+    :func:`tidemark.sources.snapshot.range_predicates` makes from a sample of the keys.
     """
     prepare(spark)
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=properties or {})
