@@ -33,7 +33,8 @@ def _key_text_column(key: str):
     return strict_key_text(v(key), t(key)).alias("key_text")
 
 
-def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:
+def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), decoded: bool = False,
+              numbers: Sequence[str] = ()) -> DataFrame:
     """User changes as typed rows: key, delete flag and the five user fields.
 
     ``is_deleted`` is true exactly when the op is ``d``; a delete carries no
@@ -41,11 +42,13 @@ def parse_dim(changes: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), d
     ``login_time`` as epoch milliseconds or ``yyyy-MM-dd HH:mm:ss`` text in
     ``zone``, ``status`` as a lenient int defaulting to 0.  Other fields of
     the image are ignored and absent ones are null.  ``decoded`` says the
-    input already went through :func:`decode`.
+    input already went through :func:`decode`.  ``numbers`` names further
+    fields to read as lenient ints, null where absent.
     """
-    keyed = with_fields(dim_keys(changes, decoded), ["username", "phone_num", "login_time", "status"],
+    keyed = with_fields(dim_keys(changes, decoded), ["username", "phone_num", "login_time", "status", *numbers],
                         typed=["login_time"])
-    return keyed.select(*_dim_columns(zone), *keep)
+    more = [F.when(~F.col("is_delete"), lenient_int(v(name))).alias(name) for name in numbers]
+    return keyed.select(*_dim_columns(zone), *more, *keep)
 
 
 @built_once

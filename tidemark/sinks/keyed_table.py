@@ -72,6 +72,11 @@ class KeyedTable:
         merges = self._merges()
         return merges is not None and not merges.where(F.col("run") == run).isEmpty()
 
+    def last_run(self) -> str | None:
+        """The largest name of a merge, for runs named so that later ones sort last, such as dates."""
+        merges = self._merges()
+        return None if merges is None else merges.agg(F.max("run")).first()[0]
+
     def unread(self, files: Sequence[str]) -> list[str]:
         """Those of the files that no merge has named as its source."""
         sources, merges = self._read("sources", _SOURCES), self._merges()

@@ -26,9 +26,13 @@ class Tables:
 
     def landed(self, files: Sequence[str]) -> Tables:
         """The same tables with only these files of the change log."""
-        only = Tables(self.spark, self.data_dir)
-        only.binlog = self.spark.read.schema(schemas.BINLOG).parquet(*files)
-        return only
+        return self.with_log(self.spark.read.schema(schemas.BINLOG).parquet(*files))
+
+    def with_log(self, changes: DataFrame) -> Tables:
+        """The same snapshots with ``changes`` as the change log, read in the session of ``changes``."""
+        other = Tables(changes.sparkSession, self.data_dir)
+        other.binlog = changes
+        return other
 
     def path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"

@@ -34,7 +34,7 @@ from tidemark.sources.snapshot import snapshot_positions
 from tidemark.sources.tables import Tables
 from tidemark.streaming import enrich as SE
 from tidemark.streaming.runner import (
-    first_copies, read_batches, read_change_stream, run_available, run_every, to_batch_folders,
+    ROCKSDB, first_copies, read_batches, read_change_stream, run_available, run_every, settings, to_batch_folders,
 )
 
 
@@ -45,8 +45,9 @@ Source = str | DataFrame
 Sink = str | Callable[[DataFrame, int], None]
 
 
-def _run(stream: DataFrame, sink: Sink, checkpoint: str, name: str, mode: str = "append", prepare=None,
-         every: str | None = None, partition_by=()) -> StreamingQuery:
+def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, name: str, mode: str = "append", prepare=None,
+               every: str | None = None, partition_by=()) -> StreamingQuery:
+    """Start ``stream`` into ``sink``: to the end of its input, or looking for more ``every`` so often until it is stopped."""
     write = sink if callable(sink) else to_batch_folders(sink, prepare, partition_by)
     writer = (stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -57,7 +58,7 @@ def run_enrich_stream(spark: SparkSession, source: Source, sink: Sink, checkpoin
                       max_files_per_trigger: int | None = None, spread_to: int | None = None, every: str | None = None):
     """Enrich recharges from the change stream with keyed user state; typed rows to ``sink``."""
     changes = read_change_stream(spark, source, max_files_per_trigger, spread_to)
-    return _run(SE.enrich_changes(changes), sink, checkpoint, "enrich_stream", every=every)
+    return run_stream(SE.enrich_changes(changes), sink, checkpoint, "enrich_stream", every=every)
 
 
 def read_enriched(spark: SparkSession, sink: str) -> DataFrame:
@@ -69,7 +70,7 @@ def run_quarantine_stream(spark: SparkSession, source: Source, sink: Sink, check
     """Divert unusable change records, with their reason, to ``sink``; each rejected position once."""
     rejects = decode(read_change_stream(spark, source, max_files_per_trigger)).where(F.col("rejected")) \
         .select(*QUARANTINE_COLUMNS).dropDuplicates(["seq"])
-    return _run(rejects, sink, checkpoint, "quarantine", every=every)
+    return run_stream(rejects, sink, checkpoint, "quarantine", every=every)
 
 
 def run_recharge_enrichment_stream(spark: SparkSession, source: Source, sink: Sink, quarantine: str, checkpoint: str,
@@ -80,14 +81,11 @@ def run_recharge_enrichment_stream(spark: SparkSession, source: Source, sink: Si
     """
     changes = read_change_stream(spark, source, max_files_per_trigger, spread_to)
     records = SE.enriched_records(SE.enrich_changes(changes))
-    _run(records, sink, f"{checkpoint}/records", "recharge_records")
+    run_stream(records, sink, f"{checkpoint}/records", "recharge_records")
     only_two = changes.where(F.col("source_db") == USER_INFO.database) \
         .where(F.col("source_table").isin("user_info", "recharge_info"))
     rejects = decode(only_two).where(F.col("rejected")).select(*QUARANTINE_COLUMNS).dropDuplicates(["seq"])
-    _run(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_quarantine")
-
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    run_stream(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_quarantine")
 
 
 def run_recharge_enrichment_live(tb: Tables, source: Source, sink: str, quarantine: str, checkpoint: str,
@@ -110,14 +108,10 @@ def run_recharge_enrichment_live(tb: Tables, source: Source, sink: str, quaranti
     else:
         to_batch_folders(sink)(SE.enriched_records(enriched_snapshot(tb)), SNAPSHOT_BATCH)
         started.merge(spark.createDataFrame([(RECHARGE_INFO.table, None, 0, False)], "table string, rows long, seq long, removed boolean"), "snapshot")
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    try:
-        query = _run(SE.enriched_records(SE.enrich_changes_from(changes, dims)), sink, f"{checkpoint}/records", "recharge_live", every=every)
-    finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        query = run_stream(SE.enriched_records(SE.enrich_changes_from(changes, dims)), sink, f"{checkpoint}/records", "recharge_live", every=every)
     rejects = decode(changes).where(F.col("rejected")).select(*QUARANTINE_COLUMNS)
-    return query, _run(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_live_quarantine", every=every)
+    return query, run_stream(rejects, quarantine, f"{checkpoint}/quarantine", "recharge_live_quarantine", every=every)
 
 
 def read_live_records(spark: SparkSession, sink: str) -> DataFrame:
@@ -130,7 +124,7 @@ def run_provider_mirror_stream(spark: SparkSession, source: Source, sink: Sink,
     """Provider changes as keyed upsert records, written in per-key ``seq`` order within each batch."""
     changes = only_table(read_change_stream(spark, source, max_files_per_trigger), T_PROVIDER)
     records = mirror_records(P.changelog_table(changes).dropDuplicates(["seq"]))
-    return _run(records, sink, checkpoint, "provider_mirror", prepare=in_key_order, every=every)
+    return run_stream(records, sink, checkpoint, "provider_mirror", prepare=in_key_order, every=every)
 
 
 def run_dim_state_stream(spark: SparkSession, source: Source, sink: Sink, checkpoint: str,
@@ -145,7 +139,7 @@ def run_dim_state_stream(spark: SparkSession, source: Source, sink: Sink, checkp
     row = F.struct(F.col("seq").alias("last_seq"), F.col("is_deleted").alias("removed"), "user_id", "username",
                    "phone_num", "login_time", "status")
     latest = dims.groupBy("key_text").agg(F.max_by(row, "seq").alias("_r")).select("key_text", "_r.*")
-    return _run(latest, sink, checkpoint, "dim_state", mode="update", every=every)
+    return run_stream(latest, sink, checkpoint, "dim_state", mode="update", every=every)
 
 
 def read_dim_state(spark: SparkSession, sink: str) -> DataFrame:
@@ -172,7 +166,7 @@ def run_upsert_compact_stream(spark: SparkSession, source: Source, table: str, c
         if not stored.has_run(str(batch_id)):
             stored.merge(batch, str(batch_id))
 
-    return _run(records, merge, checkpoint, "upsert_compact", every=every)
+    return run_stream(records, merge, checkpoint, "upsert_compact", every=every)
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
@@ -201,7 +195,7 @@ def run_change_topics_stream(spark: SparkSession, source: Source, sink: Sink, ch
                              max_files_per_trigger: int | None = None, every: str | None = "50 seconds"):
     """Publish the change log to one topic per source table: folders under ``sink``, or topics through :func:`to_topics`."""
     records = topic_records(read_change_stream(spark, source, max_files_per_trigger))
-    return _run(records, sink, checkpoint, "change_topics", prepare=in_topic_order, every=every, partition_by=("topic",))
+    return run_stream(records, sink, checkpoint, "change_topics", prepare=in_topic_order, every=every, partition_by=("topic",))
 
 
 def to_topics(servers: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
@@ -218,7 +212,7 @@ def run_change_counts_stream(spark: SparkSession, source: Source, sink: Sink, ch
     counts = changes.dropDuplicates(["seq"]).groupBy(
         "source_db", "source_table", utc_hour(F.col("committed_at")).alias("commit_hour")) \
         .agg(F.count(F.lit(1)).alias("changes"))
-    return _run(counts, sink, checkpoint, "change_counts", mode="update", every=every)
+    return run_stream(counts, sink, checkpoint, "change_counts", mode="update", every=every)
 
 
 def read_change_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -234,4 +228,4 @@ def run_enrich_unordered(spark: SparkSession, user_source: Source, recharge_sour
     """Enrichment fed by two independent readers, user changes and recharges, with no common order."""
     users = only_table(read_change_stream(spark, user_source, max_files_per_trigger), USER_INFO)
     recharges = read_change_stream(spark, recharge_source, max_files_per_trigger)
-    return _run(SE.enrich_unordered(users, recharges), sink, checkpoint, "enrich_unordered", every=every)
+    return run_stream(SE.enrich_unordered(users, recharges), sink, checkpoint, "enrich_unordered", every=every)
