@@ -20,7 +20,10 @@ from tidemark.session import ensure_checkpoint_dir
 LEAST_COSINE = 0.93
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 65_536
-AUDITED = 256
+#: Queries compared exactly at a time, until so many of them have links or all have been compared.
+AUDITED, AUDITED_LINKED = 256, 64
+#: Pairs verified at a time.
+VERIFIED = 1 << 17
 LEAST_RECALL = 0.995
 _SLACK = 1e-4
 
@@ -35,10 +38,7 @@ def near_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, least:
     ``own`` is each query's own place among the vectors, or -1.
     """
     world, beam = SmallWorld(vectors, seed), 24
-    audit = np.sort(np.random.default_rng(seed).permutation(len(queries))[:AUDITED])
-    asked, want = _exact(queries[audit], vectors, least)
-    other = want != own[audit[asked]]
-    asked, want = asked[other], want[other]
+    drawn = np.random.default_rng(seed).permutation(len(queries))
 
     def found(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         nodes, likeness = world.search(queries[some], beam)
@@ -51,13 +51,23 @@ def near_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, least:
             row, node = np.append(row, some[full][more]), np.append(node, whole)
         return row, node, full
 
+    def audit(some: np.ndarray) -> np.ndarray:
+        """The share of its links that each query finds, of those that have links and aren't compared with the whole shard."""
+        asked, want = _exact(queries[some], vectors, least)
+        other = want != own[some[asked]]
+        asked, want = asked[other], want[other]
+        row, node, full = found(some)
+        got = np.isin(some[asked] * len(vectors) + want, row * len(vectors) + node)
+        links = np.where(full, 0, np.bincount(asked, minlength=len(some)))
+        return np.bincount(asked, got, len(some))[links > 0] / links[links > 0]
+
     while beam < len(vectors):
-        row, node, full = found(audit)
-        got = np.isin(audit[asked] * len(vectors) + want, row * len(vectors) + node)
-        # Each query counts alike, however many links it has; those compared with the whole shard miss none.
-        links = np.where(full, 0, np.bincount(asked, minlength=len(audit)))
-        judged = links > 0
-        if not judged.any() or (np.bincount(asked, got, len(audit))[judged] / links[judged]).mean() >= LEAST_RECALL:
+        recall = np.zeros(0)  # each query counts alike, however many links it has
+        for at in range(0, len(drawn), AUDITED):
+            recall = np.append(recall, audit(np.sort(drawn[at:at + AUDITED])))
+            if len(recall) >= AUDITED_LINKED:
+                break
+        if not len(recall) or recall.mean() >= LEAST_RECALL:
             break
         beam *= 2
     for at in range(0, len(queries), BATCH):
@@ -88,11 +98,12 @@ def _linked(least: float):
         single = unit.astype(np.float32)
         place = np.where(indexed, np.cumsum(indexed) - 1, -1)
         for left, right in near_pairs(single[q], single[v], place[q], least) if len(q) and len(v) else ():
-            left, right = q[left], v[right]
-            good = (left != right) & (np.einsum("pd,pd->p", unit[left], unit[right]) >= least)
-            left, right = left[good], right[good]
-            np.add.at(n, left, copies[right])
-            group = join_groups(group, left, right)
+            for at in range(0, len(left), VERIFIED):
+                one, other = q[left[at:at + VERIFIED]], v[right[at:at + VERIFIED]]
+                good = (one != other) & (np.einsum("pd,pd->p", unit[one], unit[other]) >= least)
+                one, other = one[good], other[good]
+                np.add.at(n, one, copies[other])
+                group = join_groups(group, one, other)
         lowest = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(lowest, group, ids)
         return pa.table({"vec_id": ids[q], "links": n[q], "root": lowest[group[q]]})
@@ -110,7 +121,8 @@ def embedding_dedup(vectors: DataFrame, least: float = LEAST_COSINE, shard_vecto
 
     ``vectors`` needs vec_id, embedding and label; other columns are ignored.  Vectors that are null,
     empty, zero or hold null or non-finite components, and those without a label, link with nothing.
-    Vectors of different lengths are not compared.  Equal vectors are searched once.
+    Vectors of different lengths are not compared.  Equal vectors are searched once; rows
+    that repeat a vec_id each get a row.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string").alias("label"))
