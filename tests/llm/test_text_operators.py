@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from tidemark.llm import embedding_dedup as embeddings
+from tidemark.llm import ngram_join as ngrams
 from tidemark.llm.embedding_dedup import embedding_dedup, near_pairs
 from tidemark.llm.exact_dedup import exact_dedup
 from tidemark.llm.language import best_paths, fit_languages, label_languages
@@ -89,8 +90,10 @@ def test_near_duplicates_in_chains_that_drift_from_their_centre(spark):
         assert {r.doc_id: r.component_id for r in ngram_join(docs, block_texts=block_texts, crowd=crowd).collect()} == want
 
 
-@pytest.mark.parametrize(("block_texts", "crowd"), [(2048, 64), (2, 1)])
-def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crowd):
+@pytest.mark.parametrize(("block_texts", "crowd", "task_shingles"), [(2048, 64, 1 << 24), (2, 1, 1 << 24), (2048, 64, 200)])
+def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crowd, task_shingles, monkeypatch):
+    monkeypatch.setattr(ngrams, "GROUP_SHINGLES", task_shingles)
+    monkeypatch.setattr(ngrams, "BLOCK_SHINGLES", task_shingles)
     sets, group = {i: shingles(t) for i, t in texts.items()}, near_groups(texts)
     found = ngram_join(docs, block_texts=block_texts, crowd=crowd).collect()
     assert len(found) == docs.count()
@@ -126,7 +129,10 @@ def test_embeddings_equal_brute_force(spark):
     np.fill_diagonal(linked, False)
     found = {r.vec_id: r for r in embedding_dedup(spark.createDataFrame(rows, schema), shard_vectors=60, block_queries=70).collect()}
     assert [found[i].n_links for i in range(len(vectors))] == linked.sum(1).tolist()
-    assert all(found[i].component_id == found[j].component_id for i, j in zip(*np.nonzero(linked), strict=True))
+    component = np.arange(len(vectors))
+    for _ in vectors:  # the smallest id that links reach
+        component = np.where(linked, component, component[:, None]).min(1)
+    assert [found[i].component_id for i in range(len(vectors))] == component.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
     assert embedding_dedup(spark.createDataFrame([], schema)).count() == 0
 
@@ -156,6 +162,30 @@ def test_a_large_group_does_not_hide_missed_links_of_small_ones(monkeypatch):
     assert found == crowd**2 + 2100 * 2
 
 
+def test_the_audit_goes_on_until_it_has_met_links(monkeypatch):
+    """One query in 256 has a link, which the search misses with a narrow beam."""
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(4000, 64))
+    vectors[:8] = vectors[8:16] + 0.05 * draw.normal(size=(8, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    class SelfOnly:
+        def __init__(self, vectors, seed):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            likeness = queries @ self.vectors.T
+            order = np.argsort(-likeness, axis=1)[:, :beam]
+            found = np.take_along_axis(likeness, order, 1)
+            if beam < 100:  # nothing but the query itself
+                found[:, 1:] = -1
+            return order, found
+
+    monkeypatch.setattr(embeddings, "SmallWorld", SelfOnly)
+    found = sum(len(row) for row, _ in near_pairs(vectors, vectors, np.arange(4000), 0.93))
+    assert found == 4000 + 16
+
+
 def test_ids_are_the_librarys(texts):
     encoder = TextEncoder(tokenizer_file())
     for text in [*texts.values(), "It's I'LL <|endoftext|> x<|startoftext|>y", "é ½ × ª 12", "'s''t", "a\x00b \x1c\x85c", "naïve’s e\u0301 İŞ ΑΣ",

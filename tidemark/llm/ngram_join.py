@@ -31,6 +31,10 @@ FLUSH_SIGNATURES = 1 << 21
 CROWD = 64
 #: Texts compared in one task; a larger meeting is dealt into blocks, each with the meeting's centre.
 BLOCK_TEXTS = 2048
+#: Shingles compared in one task: of long texts it gets fewer.
+BLOCK_SHINGLES = 1 << 24
+#: Shingles whose signatures meet in one task; with more data there are more such groups, not larger ones.
+GROUP_SHINGLES = 1 << 23
 
 
 def _ratio(percent: int) -> tuple[int, int]:
@@ -246,15 +250,17 @@ def _compared(percent: int):
     return run
 
 
-def _second_seats(seats: DataFrame, apart: DataFrame, block_texts: int) -> DataFrame:
+def _second_seats(seats: DataFrame, apart: DataFrame, fitting: DataFrame) -> DataFrame:
     """Where the documents still apart from the centre of a large meeting are compared with all others of it.
 
     Blocks of those apart meet each other and the blocks of those joined; the latter don't meet among themselves.
+    ``fitting`` says how many texts of each meeting are a block.
     """
     members = (seats.join(apart.select("center").distinct(), "center", "left_semi").select("center", "doc_id").distinct()
                .join(apart, ["center", "doc_id"], "left").withColumn("joined", F.coalesce("joined", F.lit(True))))
-    sizes = members.groupBy("center").agg(F.ceil(F.count_if(~F.col("joined")) / block_texts).cast("int").alias("loose"),
-                                          F.ceil(F.count_if("joined") / block_texts).cast("int").alias("firm"))
+    counts = members.groupBy("center").agg(F.count_if(~F.col("joined")).alias("apart"), F.count_if("joined").alias("together"))
+    sizes = counts.join(fitting, "center").select("center", F.ceil(F.col("apart") / F.col("texts")).cast("int").alias("loose"),
+                                                  F.ceil(F.col("together") / F.col("texts")).cast("int").alias("firm"))
     mark = F.xxhash64("doc_id")
     return (members.join(sizes, "center")
             .withColumn("mine", F.when(F.col("joined"), F.col("loose") + F.pmod(mark, "firm")).otherwise(F.pmod(mark, "loose")).cast("int"))
@@ -282,7 +288,8 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
     twins = (keyed.join(first, ["key_a", "key_b", "n_shingles"]).where("doc_id <> first_id")
              .select("doc_id", "first_id").distinct().checkpoint())
 
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shingles = keyed.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // GROUP_SHINGLES))
     met = (docs.mapInArrow(_filed(buckets, percent, crowd), "bucket int, kind int, filed binary, ids binary, counts binary")
            .groupBy("bucket").applyInArrow(_meetings, "center long, member long, kind int").distinct().checkpoint())
     leaders = met.where(F.col("kind") == LEADER).select("center", F.col("member").alias("leader"))
@@ -294,9 +301,13 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
                     .withColumn(side, F.coalesce("first_id", side)).drop("first_id"))
     meetings = meetings.where("center <> member").distinct().checkpoint()
 
-    sizes = meetings.groupBy("center").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
+    # Texts that share a signature are of about one length, so the centre's tells how many fit into a task.
+    fitting = F.greatest(F.lit(1), F.least(F.lit(block_texts), F.floor(F.lit(BLOCK_SHINGLES) / F.max("n_shingles")))).alias("texts")
+    lengths = keyed.withColumnRenamed("doc_id", "center").groupBy("center").agg(fitting)
+    sizes = (meetings.groupBy("center").agg(F.count("*").alias("members")).join(lengths, "center")
+             .select("center", "texts", F.ceil(F.col("members") / F.col("texts")).cast("int").alias("blocks")))
     divided = F.col("blocks") > 1  # the texts of other meetings have no block
-    seats = (meetings.join(sizes, "center")
+    seats = (meetings.join(sizes.drop("texts"), "center")
              .select("center", F.when(divided, F.pmod(F.xxhash64("member"), "blocks").cast("int")).alias("block"), F.col("member").alias("doc_id"))
              .union(sizes.select("center", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
                     .select("center", F.when(divided, F.col("block")), "center")))
@@ -308,7 +319,7 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
     links = compared(seats, ["block"], F.col("doc_id") == F.col("center"), F.col("block").isNotNull())
     apart = links.where("center IS NOT NULL").select("center", F.col("left").alias("doc_id"), F.lit(False).alias("joined")).distinct()
     if not apart.isEmpty():
-        links = links.union(compared(_second_seats(seats, apart, block_texts), ["low", "high"], F.col("joined"), F.lit(False)))
+        links = links.union(compared(_second_seats(seats, apart, sizes.select("center", "texts")), ["low", "high"], F.col("joined"), F.lit(False)))
     links = links.where("right IS NOT NULL").select("left", "right")
 
     twin_links = twins.select(F.col("doc_id").alias("left"), F.col("first_id").alias("right"))
