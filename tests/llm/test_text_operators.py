@@ -101,6 +101,19 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_texts, crow
     assert ngram_join(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_documents_without_words_do_not_stop_the_search(spark, broadcast):
+    words = [f"w{i}" for i in range(40)]
+    texts = {1: "", 2: " ".join(words), 3: None, 4: " ".join([*words, "more"]), 5: " \t "}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = ngram_join(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {1: (0, 1), 2: (36, 2), 3: (0, 3), 4: (37, 2), 5: (0, 5)}
+
+
 @pytest.mark.parametrize("piece_rows", [10_000, 1])
 def test_exact_duplicates_equal_brute_force(spark, docs, texts, piece_rows):
     plain = {i: re.sub(r"[ \x09-\x0D]+", " ", t) for i, t in texts.items()}

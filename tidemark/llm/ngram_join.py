@@ -302,7 +302,7 @@ def ngram_join(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_texts:
     meetings = meetings.where("center <> member").distinct().checkpoint()
 
     # Texts that share a signature are of about one length, so the centre's tells how many fit into a task.
-    fitting = F.greatest(F.lit(1), F.least(F.lit(block_texts), F.floor(F.lit(BLOCK_SHINGLES) / F.max("n_shingles")))).alias("texts")
+    fitting = F.greatest(F.lit(1), F.least(F.lit(block_texts), F.floor(F.try_divide(F.lit(BLOCK_SHINGLES), F.max("n_shingles"))))).alias("texts")
     lengths = keyed.withColumnRenamed("doc_id", "center").groupBy("center").agg(fitting)
     sizes = (meetings.groupBy("center").agg(F.count("*").alias("members")).join(lengths, "center")
              .select("center", "texts", F.ceil(F.col("members") / F.col("texts")).cast("int").alias("blocks")))
