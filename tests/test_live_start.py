@@ -30,4 +30,5 @@ def test_first_recharges_find_users_known_only_from_the_snapshot(spark, tmp_path
     assert found == {(100, 10, "r"): True, (100, 11, "r"): False, (100, 12, "r"): False, (101, 20, "c"): True, (102, 21, "c"): False,
                      (105, 22, "c"): False, (106, 23, "c"): True}
     assert spark.read.parquet(f"{sink}/batch=-1").count() == 3  # the restart left the snapshots alone
+    assert spark.read.parquet(f"{tmp_path}/checkpoint/records/users/merges").where("run = 'start'").count() == 1
     assert '"username":"new"' in jobs.read_live_records(spark, sink).where("seq = 106").first().value
