@@ -9,6 +9,7 @@ import time
 
 from tests.rows import log
 from tidemark.streaming import jobs as J
+from tidemark.streaming.enrich import enriching
 
 
 def _arrive(spark, folder, index, changes):
@@ -89,3 +90,14 @@ def test_unordered_sources_in_one_batch_equal_latest_lookup(spark):
                              P.parse_dim(only_table(changes, USER_INFO)))
     assert got == sorted(latest.collect())
     assert len(got) == 5
+
+
+def test_a_repeated_batch_meets_the_users_as_they_stood(spark, tmp_path):
+    found = []
+    run = enriching(lambda rows, _: found.append({r.seq: r.username for r in rows.collect()}), f"{tmp_path}/checkpoint")
+    run(log(spark, [(2, "user_info", {"after": {"user_id": 7, "username": "A"}})]), 0)
+    second = log(spark, [_fact(3, 7), (4, "user_info", {"after": {"user_id": 7, "username": "B"}}), _fact(5, 7)])
+    run(second, 1)
+    run(second, 1)  # as after a stop between the write and the commit of its offsets
+    run(log(spark, [_fact(6, 7)]), 2)
+    assert found == [{}, {3: "A", 5: "B"}, {3: "A", 5: "B"}, {6: "B"}]
