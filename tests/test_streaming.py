@@ -101,3 +101,9 @@ def test_a_repeated_batch_meets_the_users_as_they_stood(spark, tmp_path):
     run(second, 1)  # as after a stop between the write and the commit of its offsets
     run(log(spark, [_fact(6, 7)]), 2)
     assert found == [{}, {3: "A", 5: "B"}, {3: "A", 5: "B"}, {6: "B"}]
+
+
+def test_enrichment_calls_no_function_for_each_user(spark, tmp_path):
+    log(spark, [_fact(1, 7)]).write.parquet(f"{tmp_path}/source")
+    query = J.run_enrich_stream(spark, f"{tmp_path}/source", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert [p.stateOperators for p in query.recentProgress if p.numInputRows] == [[]]
