@@ -10,6 +10,7 @@ import time
 from tests.rows import log
 from tidemark.streaming import jobs as J
 from tidemark.streaming.enrich import enriching
+from tidemark.streaming.runner import settings
 
 
 def _arrive(spark, folder, index, changes):
@@ -107,3 +108,11 @@ def test_enrichment_calls_no_function_for_each_user(spark, tmp_path):
     log(spark, [_fact(1, 7)]).write.parquet(f"{tmp_path}/source")
     query = J.run_enrich_stream(spark, f"{tmp_path}/source", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
     assert [p.stateOperators for p in query.recentProgress if p.numInputRows] == [[]]
+
+
+def test_state_partitions_follow_the_cores(spark, tmp_path):
+    log(spark, [(1, "t_provider", {"after": {"id": 5, "name": "p"}, "op": "c"})]).write.parquet(f"{tmp_path}/source")
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        query = J.run_provider_mirror_stream(spark, f"{tmp_path}/source", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
