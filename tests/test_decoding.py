@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.rows import log
-from tidemark.functions.envelope import decode
+from tidemark.functions.envelope import decode, rejects
 from tidemark.operators import parse as P
 
 
@@ -136,3 +136,22 @@ def test_provider_changelog(spark):
     ]
     got = _by_seq(P.changelog_table(log(spark, changes)), "op", "id", "name")
     assert got == {1: ("c", 1, "a" * 40), 2: ("d", 1, "b"), 4: ("u", None, "5")}
+
+
+def test_rejects_are_found_without_reading_other_fields(spark):
+    # Values made up for the test: unusable ones of every kind, with usable ones between them.
+    values = [None, "", " \n", "{bad", '{"a":1} tail', '{"a":1},2', "null", "5", '"text"', "[1]", "{}", '{"op":"c"}', '{"after":{"id":1}}', ' {"op":5} ']
+    changes = log(spark, [(i, "recharge_info", v) for i, v in enumerate(values)])
+    found = rejects(changes)
+    want = decode(changes).where("rejected")
+    assert {(r.seq, r.reason) for r in found.collect()} == {(r.seq, r.reason) for r in want.collect()} == set(enumerate(
+        ["null_value", "empty", "empty", "unparseable", "unparseable", "unparseable", "json_null", "not_object", "not_object", "not_object"]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "after" not in plan and "$[0].op" not in plan
+
+
+def test_parsed_rows_leave_whole_records_out(spark):
+    changes = log(spark, [(1, "recharge_info", {"op": "c", "after": {"id": 1, "user_id": 2}})])
+    assert "_doc" in decode(changes).columns
+    for parse in (P.parse_fact, P.parse_dim):
+        assert "_doc" not in parse(changes)._jdf.queryExecution().analyzed().toString()
