@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from tests.rows import log
 from tidemark.functions.envelope import decode, rejects
 from tidemark.operators import parse as P
+from tidemark.streaming.runner import settings
 
 
 def _by_seq(df, *cols):
@@ -155,3 +157,14 @@ def test_parsed_rows_leave_whole_records_out(spark):
     assert "_doc" in decode(changes).columns
     for parse in (P.parse_fact, P.parse_dim):
         assert "_doc" not in parse(changes)._jdf.queryExecution().analyzed().toString()
+
+
+def test_each_number_and_text_is_read_from_its_variant_once(spark):
+    changes = log(spark, [(1, "recharge_info", {"after": {"id": 1, "user_id": 2}})])
+    for parse, longs, texts in ((P.parse_fact, ("price", "pay_method", "action_time"), ("remark",)),
+                                (P.parse_dim, ("status", "login_time"), ("username", "phone_num"))):
+        with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+            plan = parse(changes)._jdf.queryExecution().optimizedPlan().toString()
+        for names, kind in ((longs, "LongType"), (texts, "StringType")):
+            for name in names:
+                assert len(re.findall(rf"try_variant_get\(_v_{name}#\d+, \$, {kind}", plan)) == 1, name
