@@ -8,6 +8,7 @@ import tempfile
 import time
 
 from tests.rows import log
+from tidemark.operators.parse import parse_dim
 from tidemark.streaming import jobs as J
 from tidemark.streaming.enrich import enriching
 from tidemark.streaming.runner import settings
@@ -116,3 +117,13 @@ def test_state_partitions_follow_the_cores(spark, tmp_path):
         query = J.run_provider_mirror_stream(spark, f"{tmp_path}/source", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_all_micro_batches_share_one_parsing_plan(spark, tmp_path, monkeypatch):
+    for position in (1, 2):
+        log(spark, [_fact(position, 7)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+    planned = []
+    monkeypatch.setattr("tidemark.operators.parse.parse_dim", lambda *args, **named: planned.append(args) or parse_dim(*args, **named))
+    query = J.run_enrich_stream(spark, f"{tmp_path}/source", f"{tmp_path}/sink", f"{tmp_path}/checkpoint", max_files_per_trigger=1)
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 2
+    assert len(planned) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.streaming.enrich import USER_DETAILS, enriching, kept_users, start_with
+from tidemark.streaming.enrich import USER_DETAILS, enriching_parsed, kept_users, parsed_changes, start_with
 from tidemark.streaming.jobs import Sink, Source, run_stream
 from tidemark.streaming.runner import read_change_stream, to_batch_folders
 
@@ -31,4 +31,5 @@ def run_enrich_upgraded(spark: SparkSession, source: Source, saved: DataFrame, s
         "key_text", F.col("last_seq").alias("seq"), (~F.col("live")).alias("is_deleted"), *USER_DETAILS,
         *[F.lit(None).cast("int").alias(name) for name in numbers]))
     write = sink if callable(sink) else to_batch_folders(sink)
-    return run_stream(changes, enriching(write, checkpoint, numbers), checkpoint, "enrich_upgraded", every=every, partitions=partitions)
+    return run_stream(parsed_changes(changes, numbers), enriching_parsed(write, checkpoint, numbers), checkpoint, "enrich_upgraded",
+                      every=every, partitions=partitions)
