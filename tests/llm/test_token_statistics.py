@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -151,3 +152,13 @@ def test_alignment_against_every_overlap(docs, rows):
     found = align_tokenizers(docs, byte_tokenizer_file(), piece_file())
     assert in_order(found.documents.collect()) == in_order(expected)
     assert {(r.a, r.b): r.links for r in found.pairs.collect()} == dict(links)
+
+
+def test_alignment_moves_bitmaps_once(docs):
+    found = align_tokenizers(docs, byte_tokenizer_file(), piece_file()).documents
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "bits#" in line]
+    assert len(scans) == 1
+    bits = re.search(r"bits#\d+", scans[0]).group()
+    joined = plan[plan.index("Join"):]
+    assert bits not in joined

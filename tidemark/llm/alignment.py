@@ -207,17 +207,21 @@ def _pair_bitmaps(path_a: str, path_b: str):
     return run
 
 
-def _scored(blocks: pa.Table, postings: pa.Table) -> pa.Table:
-    """Bring the scores of a block's pairs to its documents."""
-    documents = pa.concat_arrays([c.values for c in blocks["documents"].chunks])
+def _scored(rows: pa.Table, scores: pa.Table) -> pa.Table:
+    """Bring the scores of a block's pairs to its documents, through the pairs' bitmaps."""
+    documents = pa.concat_arrays([c.flatten() for c in rows["documents"].chunks])
     columns = dict(zip((f.name for f in documents.type), documents.flatten(), strict=True))
     best, total = np.zeros((2, len(documents)), np.int64)
-    for batch in postings.to_batches():
+    scores = scores.sort_by([("a", "ascending"), ("b", "ascending")])
+    scored = scores["a"].to_numpy().astype(np.int64) << 26 | scores["b"].to_numpy()
+    all_links, all_best = scores["links"].to_numpy(), scores["best"].to_numpy()
+    for batch in rows.filter(rows["a"].is_valid()).to_batches():
+        at = np.searchsorted(scored, batch["a"].to_numpy().astype(np.int64) << 26 | batch["b"].to_numpy())
         places = [set_places(b) for b in batch["bits"].to_pylist()]
         sizes = [len(p) for p in places]
         place, times = np.concatenate(places), np.repeat(batch["times"].to_numpy(), sizes)
-        np.add.at(total, place, times * np.repeat(batch["links"].to_numpy(), sizes))
-        is_best = np.repeat(batch["best"].to_numpy(zero_copy_only=False), sizes)
+        np.add.at(total, place, times * np.repeat(all_links[at], sizes))
+        is_best = np.repeat(all_best[at], sizes)
         np.add.at(best, place[is_best], times[is_best])
     return pa.table({**{k: columns[k] for k in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}, "n_best": best, "count_sum": total,
                      "groups_sha256": columns["groups"]})
@@ -249,7 +253,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> Ali
      .write.option("compression", "zstd").parquet(folder))
     # Plane 0 says that a pair is linked; plane k stands for 2 ** (k - 1) more links.
     times = F.when(F.col("plane") == 0, 1).otherwise(F.expr("shiftleft(1L, plane - 1)"))
-    postings = spark.read.parquet(folder).where("a IS NOT NULL").select("block", "a", "b", "plane", "held", "bits", times.alias("times"))
+    postings = spark.read.parquet(folder).where("a IS NOT NULL").select("block", "a", "b", "plane", "held", times.alias("times"))
     counts = postings.groupBy("a", "b").agg(F.sum(F.when(F.col("plane") == 0, F.col("held"))).alias("documents"),
                                             F.sum(F.col("held") * F.col("times")).alias("links"))
     most = counts.groupBy("b").agg(F.max("links").alias("most"))  # at most the vocabulary
@@ -257,8 +261,9 @@ def align_tokenizers(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> Ali
     stored = run_dir(spark, "pair-counts")
     pairs.write.parquet(stored)
     pairs = spark.read.parquet(stored)
-    scored = postings.join(pairs, ["a", "b"]).select("block", "times", "links", "best", "bits")
-    blocks = spark.read.parquet(folder).where("documents IS NOT NULL").select("block", "documents")
-    documents = blocks.groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(
+    # Only ids meet their scores here; the bitmaps are far larger and move once, to their block.
+    scores = postings.where("plane = 0").select("block", "a", "b").join(pairs, ["a", "b"]).select("block", "a", "b", "links", "best")
+    blocks = spark.read.parquet(folder).select("block", "a", "b", times.alias("times"), "bits", "documents")
+    documents = blocks.groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(
         _scored, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
     return Alignment(pairs, documents)
